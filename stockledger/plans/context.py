@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from stockledger.operators import loads as L
-from stockledger.operators.validate import Validation
+from stockledger.operators.validate import Validation, distinct_with_copies
 from stockledger.session import configure, ensure_checkpoint_dir
 from stockledger.sources.tables import SPECS, read_raw
 
@@ -27,12 +27,19 @@ class Tables:
         ensure_checkpoint_dir(spark)
         self.folder = folder
         self._raw: dict[str, DataFrame] = {}
+        self._distinct: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
         if table not in self._raw:
             self._raw[table] = read_raw(self.spark, self.folder, table)
         return self._raw[table]
 
+    def distinct(self, table: str) -> DataFrame:
+        """Distinct raw rows of ``table`` (exact copies merged) with ``_copies``."""
+        if table not in self._distinct:
+            self._distinct[table] = distinct_with_copies(self.raw(table))
+        return self._distinct[table]
+
     @cached_property
     def stock_rows(self) -> Validation:
         return L.validate_stock_rows(self.raw("stock_rows"))
