@@ -257,6 +257,8 @@ def with_accepted(*tables: str, extra: dict[str, str] | None = None) -> str:
     """
     parts = [f"acc_{n} AS ({ACCEPTED_CTES[n][1].strip()})" for n in _order(tables)]
     parts += [f"{name} AS ({body.strip()})" for name, body in (extra or {}).items()]
+    if not parts:
+        return ""
     return "WITH RECURSIVE " + ",\n".join(parts) + "\n"
 
 
