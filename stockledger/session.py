@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,15 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def local_session(cores: int = 8, partitions: int = 8, app: str = "stockledger") -> SparkSession:
-    """A local session for tests and trial runs, with the UI off."""
+    """A local session for tests and trial runs, with the UI off.
+
+    Python workers of a local session import the package from the same
+    checkout as the driver.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([root, *paths])
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
