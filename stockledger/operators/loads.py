@@ -84,6 +84,11 @@ class MovementValidation(Validation):
         ).select(*self.columns)
         return known.unionByName(self.numbered_new)
 
+    @property
+    def accepted_unnumbered(self) -> DataFrame:
+        """Accepted rows with new rows still lacking an id, for jobs that never read it."""
+        return self.flagged.filter(F.size(RULES) == 0).select(*self.columns)
+
 
 def validate_warehouse_movements(raw: DataFrame, batches: DataFrame) -> MovementValidation:
     spec = SPECS["warehouse_movements"]

@@ -108,9 +108,10 @@ def flag_key_clashes(df: DataFrame, key: Column, flag: str) -> DataFrame:
     set is an aggregate (partial, then final) joined back on the key.
     """
     keyed = df.withColumn("_k", key)
+    # No NULL filter before the count: NULL keys never match the equi-join, and
+    # leaving the branch unfiltered lets Spark reuse the distinct-rows shuffle.
     clashes = (
-        keyed.filter(F.col("_k").isNotNull())
-        .groupBy("_k")
+        keyed.groupBy("_k")
         .agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") > 1)
         .select("_k", F.lit(True).alias(flag))
@@ -124,10 +125,10 @@ def flag_key_clashes(df: DataFrame, key: Column, flag: str) -> DataFrame:
 
 def flag_unique_clashes(df: DataFrame, cols: Sequence[str], flag: str) -> DataFrame:
     """Flag rows whose non-NULL unique value (all columns set) repeats."""
-    present = _all_set(cols)
+    # Groups with a NULL value never match the equi-join below, so NULLs are
+    # never repeats; no filter keeps the distinct-rows shuffle reusable.
     counts = (
-        df.filter(present)
-        .groupBy(*cols)
+        df.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") > 1)
         .select(*[F.col(c).alias(f"_u_{c}") for c in cols], F.lit(True).alias(flag))

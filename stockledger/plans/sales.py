@@ -103,7 +103,7 @@ def top_products_sold(spark: SparkSession, folder: str, k: int = 10) -> DataFram
 
 def movement_monthly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Movement counts and quantities by month and type, with month and grand totals."""
-    moves = Tables(spark, folder).warehouse_movements.accepted.select(
+    moves = Tables(spark, folder).warehouse_movements.accepted_unnumbered.select(
         _month("movement_date").alias("month"), "movement_type", "quantity"
     )
     return moves.rollup("month", "movement_type").agg(

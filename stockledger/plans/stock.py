@@ -43,7 +43,7 @@ def movement_deltas(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _post_movements(t: Tables, labels: tuple[str, ...] | None, now) -> DataFrame:
-    deltas = LG.movement_deltas(t.warehouse_movements.accepted, t.production_batches.accepted)
+    deltas = LG.movement_deltas(t.warehouse_movements.accepted_unnumbered, t.production_batches.accepted)
     if labels is not None:
         deltas = deltas.filter(F.col("movement_type").isin(list(labels)))
     return LG.apply_deltas(t.stock_rows.accepted, deltas.select("product_id", "delta"), _now(now))
@@ -79,7 +79,7 @@ def stock_on_hand(spark: SparkSession, folder: str, now=None) -> DataFrame:
 
 def stock_on_hand_of(t: Tables, now=None) -> DataFrame:
     deltas = LG.ledger_deltas(
-        t.warehouse_movements.accepted, t.production_batches.accepted, t.invoice_lines.accepted
+        t.warehouse_movements.accepted_unnumbered, t.production_batches.accepted, t.invoice_lines.accepted
     )
     return LG.apply_deltas(t.stock_rows.accepted, deltas, _now(now))
 
@@ -129,7 +129,7 @@ def running_stock(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _flows(t: Tables) -> DataFrame:
-    moves = LG.movement_flows(t.warehouse_movements.accepted, t.production_batches.accepted)
+    moves = LG.movement_flows(t.warehouse_movements.accepted_unnumbered, t.production_batches.accepted)
     sold = t.invoice_lines.accepted.groupBy("product_id").agg(
         F.sum("quantity").cast(LG.SUM_QTY).alias("sold")
     )
@@ -176,7 +176,7 @@ def product_stock_flows(spark: SparkSession, folder: str) -> DataFrame:
 def batch_receipt_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Each batch's produced quantity against what was received, written off and sold."""
     t = Tables(spark, folder)
-    moves = t.warehouse_movements.accepted.groupBy("batch_id").agg(
+    moves = t.warehouse_movements.accepted_unnumbered.groupBy("batch_id").agg(
         F.sum(F.when(F.col("movement_type") == RECEIPT, F.col("quantity"))).alias("received"),
         F.sum(F.when(F.col("movement_type") == WRITE_OFF, F.col("quantity"))).alias("written_off"),
     )
