@@ -2,8 +2,9 @@
 
 Both are level-by-level iterations of joins, each level one small Spark job,
 until nothing changes.  The number of iterations is the depth of the tree, not
-its size.  Lineage is cut with a reliable checkpoint every few levels so a
-deep tree neither re-computes its history nor grows an unbounded plan.
+its size.  Each level is persisted, so a level is computed once from the one
+before, and a reliable checkpoint every few levels cuts the lineage so a deep
+tree keeps a bounded plan.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stockledger.session import checkpoint
 
-CHECKPOINT_EVERY = 4
+CHECKPOINT_EVERY = 10
 
 
 def prune_orphans(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
@@ -23,7 +24,7 @@ def prune_orphans(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     and nodes on a cycle, stay unless something below removes them.  ``nodes``
     must carry unique ids.
     """
-    current = nodes
+    current = nodes.persist()
     size = current.count()
     level = 0
     while True:
@@ -34,9 +35,9 @@ def prune_orphans(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
             .drop("_pid", "_ok")
         )
         level += 1
-        if level % CHECKPOINT_EVERY == 0:
-            nxt = checkpoint(nxt)
+        nxt = checkpoint(nxt) if level % CHECKPOINT_EVERY == 0 else nxt.persist()
         n = nxt.count()
+        current.unpersist()
         if n == size:
             return nxt
         current, size = nxt, n
@@ -58,6 +59,8 @@ def root_paths(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
         F.lit(0).alias("depth"),
         F.array(F.col(id_col)).alias("path"),
     )
+    edges = edges.persist()
+    frontier = frontier.persist()
     levels = [frontier]
     level = 0
     while True:
@@ -68,9 +71,9 @@ def root_paths(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
             (F.col("depth") + 1).alias("depth"),
             F.concat("path", F.array(F.col("_child"))).alias("path"),
         )
-        if level % CHECKPOINT_EVERY == 0:
-            nxt = checkpoint(nxt)
+        nxt = checkpoint(nxt) if level % CHECKPOINT_EVERY == 0 else nxt.persist()
         if nxt.isEmpty():
+            nxt.unpersist()
             break
         levels.append(nxt)
         frontier = nxt

@@ -123,7 +123,7 @@ def validate_categories(raw: DataFrame) -> Validation:
     kept = prune_orphans(candidates, "category_id", "parent_category_id")
     kept_ids = kept.select(F.col("category_id").alias("_kept"), F.lit(True).alias("_ok"))
     flagged = (
-        first.flagged.join(F.broadcast(kept_ids), F.col("parent_category_id") == F.col("_kept"), "left")
+        first.flagged.join(kept_ids, F.col("parent_category_id") == F.col("_kept"), "left")
         .withColumn(
             RULES,
             F.when(

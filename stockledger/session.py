@@ -8,13 +8,12 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: ANSI casts (overflow fails instead of wrapping),
-# adaptive execution with skew-join splitting, UTC for date arithmetic.
+# adaptive execution with runtime broadcast choice and skew-join splitting.
 JOB_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
 }
 
 
@@ -43,7 +42,7 @@ def local_session(cores: int = 8, partitions: int = 8, app: str = "stockledger")
         .config("spark.driver.memory", "8g")
         .config("spark.ui.showConsoleProgress", "false")
     )
-    for k, v in JOB_CONF.items():
+    for k, v in {**JOB_CONF, "spark.sql.session.timeZone": "UTC"}.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
