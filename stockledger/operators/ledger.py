@@ -106,6 +106,19 @@ def movement_flows(movements: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
+def day_number(ts: Column) -> Column:
+    """Days since 1970-01-01 of a date or timestamp, independent of time zones."""
+    return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+
+
+def hour_number(ts: Column) -> Column:
+    """Hours since 1970-01-01 00:00 of a timestamp without time zone."""
+    return day_number(ts) * 24 + F.hour(ts)
+
+
+_NULL_BUCKET = -(1 << 62)
+
+
 def running_sum(
     df: DataFrame,
     partition_by: list[str],
@@ -118,25 +131,17 @@ def running_sum(
 
     A plain window sends a whole partition (say, a hot product) to one task.
     Here rows are windowed within ``(partition, bucket)`` only, ``bucket``
-    being a coarse, order-preserving function of the sort key (NULL first).
-    The bucket totals form a small table whose own running sum gives each
-    bucket's carry-in, joined back by ``(partition, bucket)``.
+    being a coarse integer function of the sort key that preserves its order
+    (NULL sorts first).  The bucket totals, computed on the same partitioning,
+    form a small table whose own running sum gives each bucket's carry-in,
+    joined back on ``(partition, bucket)``: one large shuffle in all.
     """
-    keyed = df.withColumn("_bucket", bucket)
-    inner = Window.partitionBy(*partition_by, "_bucket").orderBy(*order_by).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    keyed = df.withColumn("_bucket", F.coalesce(bucket.cast("long"), F.lit(_NULL_BUCKET)))
+    keys = [*partition_by, "_bucket"]
+    inner = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = keyed.withColumn("_local", F.sum(value).over(inner))
-    totals = keyed.groupBy(*partition_by, "_bucket").agg(F.sum(value).alias("_total"))
-    before = Window.partitionBy(*partition_by).orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    carry = totals.select(
-        *partition_by, "_bucket", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_carry")
-    )
-    # The NULL bucket is a real bucket, so its keys must match NULL to NULL.
-    joined = local.join(
-        carry, [local[c].eqNullSafe(carry[c]) for c in [*partition_by, "_bucket"]], "inner"
-    )
-    cols = [local[c] for c in df.columns]
-    return joined.select(*cols, (local["_local"] + carry["_carry"]).alias(out))
+    totals = local.groupBy(*keys).agg(F.sum(value).alias("_total"))
+    before = Window.partitionBy(*partition_by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*keys, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_carry"))
+    joined = local.join(carry, keys, "inner")
+    return joined.select(*df.columns, (F.col("_local") + F.col("_carry")).alias(out))

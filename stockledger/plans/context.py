@@ -28,12 +28,23 @@ class Tables:
         self.folder = folder
         self._raw: dict[str, DataFrame] = {}
         self._distinct: dict[str, DataFrame] = {}
+        self._parents: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
         if table not in self._raw:
             self._raw[table] = read_raw(self.spark, self.folder, table)
         return self._raw[table]
 
+    def parent(self, table: str) -> DataFrame:
+        """Accepted rows of a parent table, as its children check references against them.
+
+        The plan is shared by every child in one job, so Spark reuses its
+        shuffles instead of validating the parent again for each child.
+        """
+        if table not in self._parents:
+            self._parents[table] = self.validation(table).accepted
+        return self._parents[table]
+
     def distinct(self, table: str) -> DataFrame:
         """Distinct raw rows of ``table`` (exact copies merged) with ``_copies``."""
         if table not in self._distinct:
@@ -50,9 +61,7 @@ class Tables:
 
     @cached_property
     def warehouse_movements(self) -> L.MovementValidation:
-        return L.validate_warehouse_movements(
-            self.raw("warehouse_movements"), self.production_batches.accepted
-        )
+        return L.validate_warehouse_movements(self.raw("warehouse_movements"), self.parent("production_batches"))
 
     @cached_property
     def invoices(self) -> Validation:
@@ -61,7 +70,7 @@ class Tables:
     @cached_property
     def invoice_lines(self) -> Validation:
         return L.validate_invoice_lines(
-            self.raw("invoice_lines"), self.invoices.accepted, self.production_batches.accepted
+            self.raw("invoice_lines"), self.parent("invoices"), self.parent("production_batches")
         )
 
     @cached_property
@@ -74,11 +83,11 @@ class Tables:
 
     @cached_property
     def articles(self) -> Validation:
-        return L.validate_articles(self.raw("articles"), self.categories.accepted)
+        return L.validate_articles(self.raw("articles"), self.parent("categories"))
 
     @cached_property
     def lots(self) -> Validation:
-        return L.validate_lots(self.raw("lots"), self.articles.accepted)
+        return L.validate_lots(self.raw("lots"), self.parent("articles"))
 
     @cached_property
     def sites(self) -> Validation:
@@ -86,17 +95,17 @@ class Tables:
 
     @cached_property
     def storage_cells(self) -> Validation:
-        return L.validate_storage_cells(self.raw("storage_cells"), self.sites.accepted)
+        return L.validate_storage_cells(self.raw("storage_cells"), self.parent("sites"))
 
     @cached_property
     def product_transactions(self) -> Validation:
         return L.validate_product_transactions(
-            self.raw("product_transactions"), self.lots.accepted, self.storage_cells.accepted
+            self.raw("product_transactions"), self.parent("lots"), self.parent("storage_cells")
         )
 
     @cached_property
     def shipments(self) -> Validation:
-        return L.validate_shipments(self.raw("shipments"), self.lots.accepted, self.sites.accepted)
+        return L.validate_shipments(self.raw("shipments"), self.parent("lots"), self.parent("sites"))
 
     def validation(self, table: str) -> Validation:
         if table not in SPECS:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.json_pairs import json_object_pairs
 from stockledger.operators.hierarchy import root_paths
-from stockledger.operators.ledger import running_sum, timestamp_literal
+from stockledger.operators.ledger import hour_number, running_sum, timestamp_literal
 from stockledger.plans.accepted_sql import with_accepted
 from stockledger.plans.context import Tables
 from stockledger.sources.tables import (
@@ -295,7 +295,7 @@ def lot_history(spark: SparkSession, folder: str, lots=None) -> DataFrame:
     )
     events = tx.unionByName(sh).withColumn("_one", F.lit(1).cast("long"))
     order = [F.col("event_time").asc_nulls_first(), F.col("event_kind"), F.col("event_id")]
-    numbered = running_sum(events, ["batch_id"], order, "_one", F.date_trunc("hour", "event_time"), "seq")
+    numbered = running_sum(events, ["batch_id"], order, "_one", hour_number(F.col("event_time")), "seq")
     return numbered.select(
         "batch_id", "seq", "event_kind", "event_id", "event_time", "label", "from_ref", "to_ref", "quantity"
     )

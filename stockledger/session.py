@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: ANSI casts (overflow fails instead of wrapping),
@@ -78,4 +79,9 @@ def checkpoint(df: DataFrame) -> DataFrame:
     range partition, generated GUIDs, iterative fixed points).
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cached first, so writing the checkpoint does not compute the rows again.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

@@ -89,7 +89,21 @@ def test_running_sum_matches_plain_window(spark):
     rows += [(1, 1000, 5, None), (1, 1001, -2, None)]
     df = spark.createDataFrame(rows, "p long, id long, v long, t timestamp_ntz")
     order = [F.col("t").asc_nulls_first(), F.col("id")]
-    got = LG.running_sum(df, ["p"], order, "v", F.to_date("t"), "run")
+    got = LG.running_sum(df, ["p"], order, "v", LG.day_number(F.col("t")), "run")
     w = Window.partitionBy("p").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("run", F.sum("v").over(w))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_running_sum_on_a_hot_key_spread_over_buckets(spark):
+    """One key holding most rows gets the same totals as one big window."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rows = [(1, i, i % 7 - 3, dt.datetime(2024, 1, 1) + dt.timedelta(hours=i)) for i in range(3000)]
+    rows += [(2, i, 1, dt.datetime(2024, 1, 1)) for i in range(10)]
+    df = spark.createDataFrame(rows, "p long, id long, v long, t timestamp_ntz")
+    order = [F.col("t").asc_nulls_first(), F.col("id")]
+    got = LG.running_sum(df, ["p"], order, "v", LG.hour_number(F.col("t")), "run")
+    w = Window.partitionBy("p").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    assert sorted(got.collect()) == sorted(df.withColumn("run", F.sum("v").over(w)).collect())
