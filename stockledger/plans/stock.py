@@ -326,3 +326,113 @@ LEFT JOIN (SELECT batch_id,
 LEFT JOIN (SELECT batch_id, sum(quantity) AS sold FROM acc_invoice_lines
            WHERE batch_id IS NOT NULL GROUP BY batch_id) l ON b.batch_id = l.batch_id
 """
+
+
+def stock_turnover(spark: SparkSession, folder: str, days: int = 90, now=None) -> DataFrame:
+    """Days of stock on hand per stock row, from the posted balance and recent sales.
+
+    The sales rate is the quantity of accepted lines of dated accepted invoices
+    in the ``days`` days up to and including the last sale date, divided by
+    ``days``.  ``days_of_stock`` is the posted quantity over that rate, NULL
+    when the product sold nothing in the window.  Slow movers show large
+    values, products about to run out small ones.
+    """
+    t = Tables(spark, folder)
+    heads = t.invoices.accepted.filter(F.col("sale_date").isNotNull()).select("sale_id", "sale_date")
+    last = heads.select(F.max(F.to_date("sale_date"))).scalar()
+    recent = heads.filter(F.to_date("sale_date") > F.date_sub(last, days))
+    sold = (
+        t.invoice_lines.accepted.join(recent, "sale_id")
+        .groupBy("product_id")
+        .agg(F.sum("quantity").cast(LG.SUM_QTY).alias("sold_in_window"))
+    )
+    rate = F.col("sold_in_window").cast("double") / F.lit(float(days))
+    return (
+        stock_on_hand_of(t, now)
+        .join(sold, "product_id", "left")
+        .select(
+            "warehouse_id",
+            "product_id",
+            "quantity",
+            F.coalesce(F.col("sold_in_window"), F.lit(0).cast(LG.SUM_QTY)).alias("sold_in_window"),
+            rate.alias("daily_rate"),
+            F.when(rate > 0, F.col("quantity").cast("double") / rate).alias("days_of_stock"),
+        )
+    )
+
+
+def batch_expiry_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Produced, received and sold quantities of batches per expiry month.
+
+    Over accepted batches with an expiry date.  ``sold`` counts accepted
+    invoice lines that name the batch; ``unsold`` is produced minus sold, the
+    quantity that may have to be written off when the month comes.
+    """
+    t = Tables(spark, folder)
+    batches = t.production_batches.accepted.filter(F.col("expiry_date").isNotNull()).select(
+        "batch_id", F.trunc("expiry_date", "month").alias("expiry_month"), "quantity_produced"
+    )
+    received = (
+        t.warehouse_movements.accepted_unnumbered.filter(F.col("movement_type") == RECEIPT)
+        .groupBy("batch_id")
+        .agg(F.sum("quantity").alias("_received"))
+    )
+    sold = (
+        t.invoice_lines.accepted.filter(F.col("batch_id").isNotNull())
+        .groupBy("batch_id")
+        .agg(F.sum("quantity").alias("_sold"))
+    )
+    per_batch = batches.join(received, "batch_id", "left").join(sold, "batch_id", "left")
+    return per_batch.groupBy("expiry_month").agg(
+        F.count(F.lit(1)).alias("batches"),
+        F.sum("quantity_produced").cast(LG.SUM_QTY).alias("produced"),
+        F.coalesce(F.sum("_received"), F.lit(0)).cast(LG.SUM_QTY).alias("received"),
+        F.coalesce(F.sum("_sold"), F.lit(0)).cast(LG.SUM_QTY).alias("sold"),
+        (F.sum("quantity_produced") - F.coalesce(F.sum("_sold"), F.lit(0))).cast("decimal(21,3)").alias("unsold"),
+    )
+
+
+STOCK_TURNOVER_SQL = with_accepted(
+    "stock_rows", "warehouse_movements", "invoice_lines",
+    extra={
+        "signed_movements": _SIGNED_MOVEMENTS,
+        "posted_deltas": "SELECT product_id, delta FROM signed_movements "
+        "UNION ALL SELECT product_id, CAST(-quantity AS DECIMAL(10,3)) FROM acc_invoice_lines",
+        "posted": """
+SELECT s.warehouse_id, s.product_id, CAST(s.quantity + coalesce(d.change, 0) AS DECIMAL(10,3)) AS quantity
+FROM acc_stock_rows s
+LEFT JOIN (SELECT product_id, sum(delta) AS change FROM posted_deltas GROUP BY product_id) d
+  ON s.product_id = d.product_id
+""",
+        "sold": """
+SELECT l.product_id, CAST(sum(l.quantity) AS DECIMAL(20,3)) AS sold_in_window
+FROM acc_invoice_lines l JOIN acc_invoices i ON l.sale_id = i.sale_id
+WHERE i.sale_date IS NOT NULL
+  AND CAST(i.sale_date AS DATE) > (SELECT max(CAST(sale_date AS DATE)) FROM acc_invoices) - INTERVAL 90 DAY
+GROUP BY l.product_id
+""",
+    },
+) + """
+SELECT p.warehouse_id, p.product_id, p.quantity,
+       coalesce(s.sold_in_window, CAST(0 AS DECIMAL(20,3))) AS sold_in_window,
+       CAST(s.sold_in_window AS DOUBLE) / 90 AS daily_rate,
+       CASE WHEN s.sold_in_window > 0 THEN CAST(p.quantity AS DOUBLE) / (CAST(s.sold_in_window AS DOUBLE) / 90) END
+         AS days_of_stock
+FROM posted p LEFT JOIN sold s ON p.product_id = s.product_id
+"""
+
+BATCH_EXPIRY_EXPOSURE_SQL = with_accepted("warehouse_movements", "invoice_lines") + """
+SELECT CAST(date_trunc('month', b.expiry_date) AS DATE) AS expiry_month,
+       CAST(count(*) AS BIGINT) AS batches,
+       CAST(sum(b.quantity_produced) AS DECIMAL(20,3)) AS produced,
+       CAST(coalesce(sum(r.received), 0) AS DECIMAL(20,3)) AS received,
+       CAST(coalesce(sum(s.sold), 0) AS DECIMAL(20,3)) AS sold,
+       CAST(sum(b.quantity_produced) - coalesce(sum(s.sold), 0) AS DECIMAL(21,3)) AS unsold
+FROM acc_production_batches b
+LEFT JOIN (SELECT batch_id, sum(quantity) AS received FROM acc_warehouse_movements
+           WHERE movement_type = 'Поступление' GROUP BY batch_id) r ON b.batch_id = r.batch_id
+LEFT JOIN (SELECT batch_id, sum(quantity) AS sold FROM acc_invoice_lines
+           WHERE batch_id IS NOT NULL GROUP BY batch_id) s ON b.batch_id = s.batch_id
+WHERE b.expiry_date IS NOT NULL
+GROUP BY 1
+"""

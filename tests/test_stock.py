@@ -23,6 +23,8 @@ JOBS = [
     (stock.negative_stock_rows, stock.NEGATIVE_STOCK_ROWS_SQL),
     (stock.product_stock_flows, stock.PRODUCT_STOCK_FLOWS_SQL),
     (stock.batch_receipt_reconciliation, stock.BATCH_RECEIPT_RECONCILIATION_SQL),
+    (stock.stock_turnover, stock.STOCK_TURNOVER_SQL),
+    (stock.batch_expiry_exposure, stock.BATCH_EXPIRY_EXPOSURE_SQL),
 ]
 
 
