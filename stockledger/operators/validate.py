@@ -3,11 +3,11 @@
 Validation works on *distinct* rows: exact copies of a row (a replayed load)
 are merged first, in a partially aggregated ``groupBy`` over all columns, and
 the number of raw copies travels along as ``_copies``.  Every rule is a pure
-function of the row, or of the row's key group, so all copies share a verdict
+function of the row, or of the row's key group, so all copies share a outcome
 and no rule needs to see the copies themselves.  This makes one shuffle absorb
 a replay of any size and keeps hot groups of copies out of a single task.
 
-A row's verdict is the array ``rules`` of the names of the rules it breaks:
+A row's outcome is the array ``rules`` of the names of the rules it breaks:
 
 * row rules (``not_null``, ``length``, ``enum``, ``in_list`` and any
   table-specific ``pattern``, ``range`` or ``check``) are projections;
@@ -38,7 +38,7 @@ RULES = "rules"
 
 @dataclass
 class Validation:
-    """The verdict of one load: every distinct raw row with the rules it breaks."""
+    """The outcome of one load: every distinct raw row with the rules it breaks."""
 
     table: str
     columns: list[str]
@@ -206,6 +206,6 @@ def validate(
     by_rule: dict[str, list[Column]] = {}
     for name, cond in checks:
         by_rule.setdefault(name, []).append(cond)
-    verdict = R.flagged([(name, _any(conds)) for name, conds in by_rule.items()])
-    flagged = df.select(*cols, COPIES, verdict.alias(RULES))
+    outcome = R.flagged([(name, _any(conds)) for name, conds in by_rule.items()])
+    flagged = df.select(*cols, COPIES, outcome.alias(RULES))
     return Validation(spec.name, cols, flagged)

@@ -1,4 +1,4 @@
-"""Lazily built verdicts of all twelve loads over one folder of raw tables.
+"""Lazily built outcomes of all twelve loads over one folder of raw tables.
 
 Jobs that need accepted rows of several tables (a ledger needs stock rows,
 batches, movements and lines) take them from one :class:`Tables` object, so

@@ -33,20 +33,20 @@ from stockledger.streaming.versions import EVENT, HASH, RULES, SIGN, VALID, cont
 BALANCE = "decimal(20,3)"
 
 
-def _verdict(df: DataFrame, checks) -> DataFrame:
+def _outcome(df: DataFrame, checks) -> DataFrame:
     flagged = df.withColumn(RULES, R.flagged(checks))
     return flagged.withColumn(VALID, F.size(RULES) == 0)
 
 
 def movement_changes(movements: DataFrame, batches: DataFrame) -> DataFrame:
-    """Validated movements as ``_key, product_id, delta_milli`` plus verdict and hash."""
+    """Validated movements as ``_key, product_id, delta_milli`` plus outcome and hash."""
     spec = SPECS["warehouse_movements"]
     cols = spec.column_names
     known = batches.select("batch_id", F.col("product_id").alias("_product"), F.lit(True).alias("_hit"))
     df = movements.select(*cols).join(known, "batch_id", "left")
     checks = row_rules(spec) + [("foreign_key", F.col("batch_id").isNotNull() & F.col("_hit").isNull())]
     delta = sign_movement(F.col("movement_type"), F.col("quantity"))
-    return _verdict(df, checks).select(
+    return _outcome(df, checks).select(
         F.concat(F.lit("m:"), F.col("movement_id").cast("string")).alias("_key"),
         F.col("movement_id").isNull().alias("_new"),
         F.col("_product").alias("product_id"),
@@ -58,7 +58,7 @@ def movement_changes(movements: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def line_changes(lines: DataFrame, invoices: DataFrame, batches: DataFrame) -> DataFrame:
-    """Validated invoice lines as ``_key, product_id, delta_milli`` plus verdict and hash."""
+    """Validated invoice lines as ``_key, product_id, delta_milli`` plus outcome and hash."""
     spec = SPECS["invoice_lines"]
     cols = spec.column_names
     sales = invoices.select("sale_id", F.lit(True).alias("_sale_hit"))
@@ -71,7 +71,7 @@ def line_changes(lines: DataFrame, invoices: DataFrame, batches: DataFrame) -> D
             | (F.col("batch_id").isNotNull() & F.col("_batch_hit").isNull()),
         )
     ]
-    return _verdict(df, checks).select(
+    return _outcome(df, checks).select(
         F.concat(F.lit("s:"), F.col("sale_item_id").cast("string")).alias("_key"),
         F.lit(False).alias("_new"),
         "product_id",
