@@ -49,3 +49,42 @@ def test_rejected_rows_report_counts_match_the_loads(spark, sf001):
         rejected_raw = v.flagged.filter(F.size("rules") > 0).agg(F.sum("_copies")).first()[0] or 0
         per_rule = sum(n for (tb, _), n in report.items() if tb == table)
         assert per_rule >= rejected_raw
+
+
+def _rule_sql(table: str) -> dict[str, str]:
+    """Predicates (DuckDB) of the row-level load rules of one table."""
+    from stockledger.sources.tables import SPECS
+
+    spec = SPECS[table]
+
+    def q(v: str) -> str:
+        return "'" + v.replace("'", "''") + "'"
+
+    out = {"not_null": " OR ".join(f"{c} IS NULL" for c in spec.not_null_columns)}
+    if spec.lengths:
+        out["length"] = " OR ".join(f"length(rtrim({c}, ' ')) > {n}" for c, n in spec.lengths.items())
+    if spec.enums:
+        out["enum"] = " OR ".join(
+            f"({c} IS NOT NULL AND {c} NOT IN ({', '.join(q(v) for v in labels)}))" for c, labels in spec.enums.items()
+        )
+    if spec.in_lists:
+        out["in_list"] = " OR ".join(
+            f"({c} IS NOT NULL AND {c} NOT IN ({', '.join(q(v) for v in labels)}))"
+            for c, labels in spec.in_lists.items()
+        )
+    return out
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_rejected_row_rule_counts_match_raw_counts(spark, request, which):
+    from stockledger.sources.tables import TABLE_ORDER
+
+    folder = request.getfixturevalue(which)
+    report = {(r.table_name, r.rule): r.rows for r in Q.rejected_rows_report(spark, folder).collect()}
+    con = duck(folder)
+    for table in TABLE_ORDER:
+        if table == "articles":
+            continue
+        for rule, predicate in _rule_sql(table).items():
+            want = con.sql(f"SELECT count(*) FROM {table} WHERE coalesce({predicate}, FALSE)").fetchall()[0][0]
+            assert report.get((table, rule), 0) == want, (table, rule)
