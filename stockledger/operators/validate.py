@@ -101,61 +101,35 @@ def _any(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds)
 
 
-def flag_key_clashes(df: DataFrame, key: Column, flag: str) -> DataFrame:
-    """Flag rows whose non-NULL key is carried by two or more rows of ``df``.
+def key_clashes(df: DataFrame, key: Column, name: str) -> DataFrame:
+    """Keys carried by two or more rows of ``df`` (distinct rows), as ``name``.
 
-    ``df`` holds distinct rows, so the count is of distinct rows.  The clash
-    set is an aggregate (partial, then final) joined back on the key.
+    NULL keys form a group too, but never match the equi-join that uses the
+    result; leaving the branch unfiltered lets Spark reuse the distinct-rows
+    shuffle of ``df``.
     """
-    keyed = df.withColumn("_k", key)
-    # No NULL filter before the count: NULL keys never match the equi-join, and
-    # leaving the branch unfiltered lets Spark reuse the distinct-rows shuffle.
-    clashes = (
-        keyed.groupBy("_k")
+    return (
+        df.groupBy(key.alias(name))
         .agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") > 1)
-        .select("_k", F.lit(True).alias(flag))
-    )
-    return (
-        keyed.join(clashes, "_k", "left")
-        .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-        .drop("_k")
+        .select(name)
     )
 
 
-def flag_unique_clashes(df: DataFrame, cols: Sequence[str], flag: str) -> DataFrame:
-    """Flag rows whose non-NULL unique value (all columns set) repeats."""
-    # Groups with a NULL value never match the equi-join below, so NULLs are
-    # never repeats; no filter keeps the distinct-rows shuffle reusable.
-    counts = (
+def unique_clashes(df: DataFrame, cols: Sequence[str], prefix: str) -> DataFrame:
+    """Values of the unique columns carried by two or more rows, renamed with ``prefix``."""
+    return (
         df.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") > 1)
-        .select(*[F.col(c).alias(f"_u_{c}") for c in cols], F.lit(True).alias(flag))
+        .select(*[F.col(c).alias(f"{prefix}{c}") for c in cols])
     )
-    cond = reduce(lambda a, b: a & b, [df[c] == counts[f"_u_{c}"] for c in cols])
-    out = df.join(counts, cond, "left").drop(*[f"_u_{c}" for c in cols])
-    return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-
 
-def _all_set(cols: Iterable[str]) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
 
-
-def flag_orphans(df: DataFrame, fk: ForeignKey, parent_keys: DataFrame, flag: str) -> DataFrame:
-    """Flag rows whose non-NULL reference matches no key of ``parent_keys``.
-
-    ``parent_keys`` has one column; it is made distinct so the left join can
-    never multiply child rows.
-    """
-    pk = parent_keys.columns[0]
-    pcol = F.lower(F.col(pk)) if fk.case_insensitive else F.col(pk)
-    parents = parent_keys.select(pcol.alias("_p")).distinct().withColumn("_hit", F.lit(True))
-    child = F.lower(F.col(fk.column)) if fk.case_insensitive else F.col(fk.column)
-    out = df.withColumn("_c", child).join(parents, F.col("_c") == F.col("_p"), "left")
-    return out.withColumn(flag, F.col("_c").isNotNull() & F.col("_hit").isNull()).drop(
-        "_c", "_p", "_hit"
-    )
+def parent_keys(parents: DataFrame, fk: ForeignKey, name: str) -> DataFrame:
+    """Distinct parent keys (lower case for GUIDs) as ``name``; never multiplies a child."""
+    pk = F.col(fk.parent_key)
+    return parents.select((F.lower(pk) if fk.case_insensitive else pk).alias(name)).distinct()
 
 
 def validate(
@@ -182,30 +156,36 @@ def validate(
         distinct_rows = distinct_with_copies(raw.select(*cols), keep)
     df = distinct_rows
 
-    checks: list[tuple[str, Column]] = []
-    for name, cond in row_rules(spec, extra_rules):
-        df = df.withColumn(f"_r_{len(checks)}", cond)
-        checks.append((name, F.col(f"_r_{len(checks)}")))
+    # Each key, unique and reference rule is one left join that brings a marker
+    # column; all rules are then resolved in a single projection.
+    checks: list[tuple[str, Column]] = list(row_rules(spec, extra_rules))
 
-    df = flag_key_clashes(df, key_column(spec), "_pk")
-    checks.append(("primary_key", F.col("_pk")))
+    pk = key_column(spec)
+    clashes = key_clashes(df, pk, "_pk")
+    df = df.join(clashes, pk == clashes["_pk"], "left")
+    checks.append(("primary_key", F.col("_pk").isNotNull()))
 
     for i, ucols in enumerate(spec.unique):
-        df = flag_unique_clashes(df, ucols, f"_uq_{i}")
-        checks.append(("unique", F.col(f"_uq_{i}")))
+        prefix = f"_u{i}_"
+        repeats = unique_clashes(distinct_rows, ucols, prefix)
+        cond = reduce(lambda a, b: a & b, [df[c] == repeats[f"{prefix}{c}"] for c in ucols])
+        df = df.join(repeats, cond, "left")
+        checks.append(("unique", F.col(f"{prefix}{ucols[0]}").isNotNull()))
 
     for i, fk in enumerate(spec.foreign_keys):
         if fk.parent in parents and fk.parent != spec.name:
-            df = flag_orphans(df, fk, parents[fk.parent].select(fk.parent_key), f"_fk_{i}")
-            checks.append(("foreign_key", F.col(f"_fk_{i}")))
+            keys = parent_keys(parents[fk.parent], fk, f"_fk{i}")
+            child = F.lower(F.col(fk.column)) if fk.case_insensitive else F.col(fk.column)
+            df = df.join(keys, child == keys[f"_fk{i}"], "left")
+            checks.append(("foreign_key", F.col(fk.column).isNotNull() & F.col(f"_fk{i}").isNull()))
 
     for name, colname in extra_flags:
         checks.append((name, F.coalesce(F.col(colname), F.lit(False))))
 
-    # One name per rule, even when several columns break it.
+    # One name per rule, even when several columns break it; NULL checks count as passed.
     by_rule: dict[str, list[Column]] = {}
     for name, cond in checks:
-        by_rule.setdefault(name, []).append(cond)
+        by_rule.setdefault(name, []).append(F.coalesce(cond, F.lit(False)))
     outcome = R.flagged([(name, _any(conds)) for name, conds in by_rule.items()])
-    flagged = df.select(*cols, COPIES, outcome.alias(RULES))
+    flagged = df.select(*[F.col(c) for c in cols], F.col(COPIES), outcome.alias(RULES))
     return Validation(spec.name, cols, flagged)
