@@ -46,3 +46,16 @@ def latest_versions(
         F.col(f"_pick.{COPIES}").alias(COPIES),
     )
     return out.select(*cols, COPIES)
+
+
+def upsert_current(current: DataFrame, feed: DataFrame, key: str, version_col: str, tie_breakers: Sequence[str]) -> DataFrame:
+    """Merge a change feed into a table of current rows; the latest version wins.
+
+    Both inputs have the same columns.  The result has one row per key found in
+    either; merging the same feed again changes nothing, because exact copies
+    merge and the winner is chosen by the same order.
+    """
+    cols = current.columns
+    both = current.select(*cols).unionByName(feed.select(*cols))
+    distinct = both.groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES))
+    return latest_versions(distinct, key, version_col, tie_breakers).select(*cols)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockledger.operators.versions import upsert_current
 from stockledger.plans.context import Tables
 
 
@@ -81,3 +82,8 @@ def load_product_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def load_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """Shipments of accepted lots from accepted sites, with the delivery-date rule."""
     return Tables(spark, folder).shipments.accepted
+
+
+def merge_article_feed(current: DataFrame, feed: DataFrame) -> DataFrame:
+    """Upsert an article change feed into the current article table by product id."""
+    return upsert_current(current, feed, "product_id", "modified_at", ("article_number", "product_name"))

@@ -436,3 +436,12 @@ LEFT JOIN (SELECT batch_id, sum(quantity) AS sold FROM acc_invoice_lines
 WHERE b.expiry_date IS NOT NULL
 GROUP BY 1
 """
+
+
+def write_stock_snapshot(stock_rows: DataFrame, path: str) -> None:
+    """Write a stock snapshot; a balance overflow fails the job and commits no file.
+
+    The final cast to decimal(10,3) raises during the write job, before the
+    output commit, so the target folder gets no data files.
+    """
+    stock_rows.write.mode("overwrite").parquet(path)

@@ -32,3 +32,17 @@ def test_load_matches_sql(spark, request, which, job, table):
     got = job(spark, folder).collect()
     want = duck(folder).sql(accepted_rows_sql(table)).fetchall()
     assert_same_rows(got, want, f"{job.__name__} on {which}")
+
+
+def test_article_feed_upsert_is_idempotent(spark, sf001):
+    from pyspark.sql import functions as F
+
+    feed = spark.read.parquet(f"{sf001}/articles.parquet")
+    first = loads.merge_article_versions(spark, sf001)
+    # Start from an older state: the earliest version of each product.
+    older = feed.orderBy("modified_at").dropDuplicates(["product_id"])
+    once = loads.merge_article_feed(older, feed)
+    twice = loads.merge_article_feed(once, feed)
+    assert sorted(once.collect()) == sorted(first.collect())
+    assert sorted(twice.collect()) == sorted(once.collect())
+    assert once.groupBy("product_id").count().filter(F.col("count") > 1).count() == 0
