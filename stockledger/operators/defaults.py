@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.functions.guids import random_guid
+from stockledger.functions.guids import md5_guid, random_guid
 from stockledger.session import checkpoint
 from stockledger.sources.tables import BATCH_STATUSES, MOVEMENT_TYPES, SALE_STATUSES, SPECS
 
@@ -62,3 +62,22 @@ def fill_defaults(df: DataFrame, table: str, now: Column) -> DataFrame:
         *[c for c in df.columns if c not in types],
     )
     return checkpoint(out) if made_guid else out
+
+
+def fill_timestamps(df: DataFrame, table: str, now: Column) -> DataFrame:
+    """Fill only the omitted clock columns of ``table`` with ``now``."""
+    spec = SPECS[table]
+    types = dict(spec.columns)
+    clocks = {c: now.cast(types[c]) for c, d in DEFAULTS.get(table, {}).items() if d == NOW and c not in df.columns}
+    return df.withColumns(clocks) if clocks else df
+
+
+def assign_uuid(df: DataFrame, column: str, seed_cols: list[str] | None = None) -> DataFrame:
+    """Give ``column`` a GUID: MD5-derived from ``seed_cols`` (repeatable), else a new random one.
+
+    Random GUIDs are materialized (checkpointed) so they are generated once.
+    """
+    if seed_cols:
+        seed = F.concat_ws("\u001f", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in seed_cols])
+        return df.withColumn(column, md5_guid(seed))
+    return checkpoint(df.withColumn(column, random_guid()))

@@ -145,3 +145,20 @@ def running_sum(
     carry = totals.select(*keys, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_carry"))
     joined = local.join(carry, keys, "inner")
     return joined.select(*df.columns, (F.col("_local") + F.col("_carry")).alias(out))
+
+
+def touch_on_update(stock: DataFrame, changes: DataFrame, now: Column) -> DataFrame:
+    """Apply new quantities keyed by ``warehouse_id``; stamp only rows whose value changed.
+
+    ``changes`` holds ``warehouse_id, quantity``.  A row whose new quantity
+    equals the old one (NULLs equal) keeps its ``last_updated``.
+    """
+    new = changes.select("warehouse_id", F.col("quantity").alias("_new"))
+    joined = stock.join(new, "warehouse_id", "left")
+    changed = F.col("_new").isNotNull() & ~F.col("quantity").eqNullSafe(F.col("_new"))
+    return joined.select(
+        "warehouse_id",
+        "product_id",
+        F.when(F.col("_new").isNotNull(), F.col("_new")).otherwise(F.col("quantity")).cast(QTY).alias("quantity"),
+        F.when(changed, now).otherwise(F.col("last_updated")).alias("last_updated"),
+    )

@@ -19,6 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Labels stored as declared (some in Russian), in declared order.
@@ -381,3 +382,25 @@ def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, folder: str, *tables: str) -> dict[str, DataFrame]:
     return {t: read_raw(spark, folder, t) for t in tables}
+
+
+def load_typed(raw: DataFrame, table: str) -> DataFrame:
+    """Cast raw rows to the declared schema, flagging values that do not fit.
+
+    Each column is cast with ``try_cast``; ``type_errors`` lists the columns
+    whose non-NULL input became NULL (a value of the wrong shape, or out of
+    range for a decimal).  Absent columns come back NULL and are not errors.
+    """
+    spec = SPECS[table]
+    present = set(raw.columns)
+    cast_cols = []
+    errors = []
+    for c, t in spec.columns:
+        if c in present:
+            typed = F.col(c).try_cast(t)
+            cast_cols.append(typed.alias(c))
+            errors.append(F.when(F.col(c).isNotNull() & typed.isNull(), F.lit(c)))
+        else:
+            cast_cols.append(F.lit(None).cast(t).alias(c))
+    err = F.array_compact(F.array(*errors)) if errors else F.array().cast("array<string>")
+    return raw.select(*cast_cols, err.alias("type_errors"))

@@ -51,3 +51,13 @@ def test_codegen_covers_the_posting(spark, sf001):
     df.collect()
     plan = plan_text(df)
     assert "isFinalPlan=true" in plan and "*(" in plan
+
+
+def test_command_line_catalog_names_every_family():
+    from stockledger.jobs import catalog
+
+    names = set(catalog())
+    for expected in ("stock_on_hand", "load_lots", "rejected_rows_report", "cell_balances",
+                     "lots_by_date", "seeded_lot_guids", "stream_stock_on_hand"):
+        assert expected in names
+    assert "stock_on_hand_of" not in names
