@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockledger.operators.ledger import timestamp_literal
 from stockledger.operators.validate import COPIES, RULES, Validation
 
 
@@ -62,9 +63,11 @@ def cluster_transactions(transactions: DataFrame, partitions: int | None = None)
     are sorted by lot and time within a month folder and stay a bounded size.
     """
     df = with_transaction_calendar(transactions)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = ["transaction_month", "batch_id", "transaction_date"]
-    return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Without a fixed count the session's partition setting applies and
+    # adaptive execution may coalesce small ranges.
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    return ranged.sortWithinPartitions(*keys)
 
 
 def write_clustered(transactions: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -88,8 +91,6 @@ def clustered_transactions_between(spark: SparkSession, path: str, start, end) -
     The month and day predicates are implied by the time range; they let the
     scan prune month folders and skip row groups by their day statistics.
     """
-    from stockledger.operators.ledger import timestamp_literal
-
     lo, hi = timestamp_literal(start), timestamp_literal(end)
     df = read_clustered(spark, path)
     return df.filter(
