@@ -37,15 +37,11 @@ SHIPMENT_STATUSES = ("Preparing", "In Transit", "Delivered", "Cancelled")
 
 RECEIPT, WRITE_OFF, ADJUSTMENT = MOVEMENT_TYPES
 TX_RECEIPT, TX_TRANSFER, TX_SHIPMENT, TX_WRITE_OFF = TRANSACTION_TYPES
-SALE_CANCELLED = SALE_STATUSES[3]
 SHIPMENT_DELIVERED, SHIPMENT_CANCELLED = SHIPMENT_STATUSES[2], SHIPMENT_STATUSES[3]
 
 # Known logistics batch status ids.
 KNOWN_LOT_STATUS_IDS = (1, 2, 3, 4, 5)
 
-# Largest magnitude a decimal(10,3) stock balance may hold.
-MAX_BALANCE = "9999999.999"
-
 RULES = (
     "not_null",
     "length",
