@@ -26,7 +26,7 @@ from stockledger.operators.validate import row_rules
 from stockledger.plans.context import Tables
 from stockledger.session import checkpoint
 from stockledger.sources.tables import SPECS
-from stockledger.streaming.common import new_job_dir, read_stream, source_path
+from stockledger.streaming.common import new_job_dir, read_stream, source_path, state_partitions_for
 from stockledger.streaming.snapshots import latest_snapshot, write_snapshot
 from stockledger.streaming.versions import EVENT, HASH, RULES, SIGN, VALID, content_hash, key_versions
 
@@ -173,11 +173,13 @@ def stream_stock_on_hand(spark: SparkSession, folder: str, job_dir: str | None =
     """Run the stock stream over the folder's ledgers until caught up; return the balances."""
     t = Tables(spark, folder)
     job_dir = job_dir or new_job_dir(spark, "stream_stock_on_hand")
-    movements = read_stream(spark, source_path(spark, folder, "warehouse_movements"), "warehouse_movements")
-    lines = read_stream(spark, source_path(spark, folder, "invoice_lines"), "invoice_lines")
+    paths = [source_path(spark, folder, "warehouse_movements"), source_path(spark, folder, "invoice_lines")]
+    movements = read_stream(spark, paths[0], "warehouse_movements")
+    lines = read_stream(spark, paths[1], "invoice_lines")
     stock = t.stock_rows.accepted
-    q = start_stock_stream(
-        spark, movements, lines, stock, t.production_batches.accepted, t.invoices.accepted, job_dir
-    )
+    with state_partitions_for(spark, paths):
+        q = start_stock_stream(
+            spark, movements, lines, stock, t.production_batches.accepted, t.invoices.accepted, job_dir
+        )
     q.awaitTermination()
     return read_balances(spark, job_dir, stock)
