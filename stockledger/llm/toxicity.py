@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from stockledger.llm.storage import table
 
-SAMPLE = 5_000  # expected training rows from each of the two groups
+SAMPLE = 4_000  # expected training rows from each of the two groups
 TEXTS = 8  # toxic examples that hold a feature, at least
 TELLS = 0.8  # share of toxic rows among all that hold a feature, by the class prior
 _KEPT_TOKENS = 500_000
@@ -133,21 +133,22 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
     is_toxic = F.coalesce(F.col("toxic") == 1, F.lit(False))
     p = _without_copies(_feature_rows(marked.filter(is_toxic & (draw < of_toxic))))
     u = _without_copies(_feature_rows(marked.filter(~is_toxic & (draw < of_rest))))
-    telling, in_toxic = np.unique(np.concatenate([*p, np.empty(0, np.uint32)]), return_counts=True)
+    together = lambda rows: np.concatenate([*rows, np.empty(0, np.uint32)])
+    telling, in_toxic = np.unique(together(p), return_counts=True)
     telling, in_toxic = telling[in_toxic >= TEXTS], in_toxic[in_toxic >= TEXTS] / max(1, len(p))
-    place = {int(f): i for i, f in enumerate(telling)}
+    found = together(u)
+    found = found[np.isin(found, telling)]
+    in_rest = np.bincount(np.searchsorted(telling, found), minlength=len(telling)) / max(1, len(u))
+    confirmed = n.toxic / n["all"]
+    telling = telling[prior * in_toxic > TELLS * (confirmed * in_toxic + (1 - confirmed) * in_rest)]
 
     def matrix(rows: list[np.ndarray]) -> np.ndarray:
-        m = np.zeros((len(rows), len(place)), np.float32)
+        m = np.zeros((len(rows), len(telling)), np.float32)
         for i, row in enumerate(rows):
-            m[i, [place[f] for f in row.tolist() if f in place]] = 1
+            m[i, np.searchsorted(telling, row[np.isin(row, telling)])] = 1
         return m
 
     toxic, rest = matrix(p), matrix(u)
-    in_rest = rest.mean(axis=0) if len(rest) else np.zeros(len(telling))
-    confirmed = n.toxic / n["all"]
-    chosen = prior * in_toxic > TELLS * (confirmed * in_toxic + (1 - confirmed) * in_rest)
-    telling, toxic, rest = telling[chosen], toxic[:, chosen], rest[:, chosen]
     if not len(rest):
         rest = toxic
     # The risk takes unlabelled text as drawn from all rows, so the confirmed toxic ones come back in proportion.
