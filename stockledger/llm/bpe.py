@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from stockledger.llm.storage import table
 from stockledger.llm.vocabulary import KEPT_PIECES, Vocabulary, load_vocabulary, pieces
 
-KEPT_PAIRS = 1_000_000  # pair tests a worker remembers before it starts afresh
+KEPT_PAIRS = 200_000  # pair tests a worker remembers before it starts afresh
 
 
 class _Apart(dict):

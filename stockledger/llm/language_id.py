@@ -29,7 +29,7 @@ SAMPLE = 1_000
 SWITCH = 12.0  # cost of a change of language, in nats
 BUCKETS = 1 << 16
 RARE = 0.01  # share of a language's letters below which it doesn't use a script
-_KEPT_WORDS = 300_000
+_KEPT_WORDS = 150_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 # First code point of each stretch of letters and its script.

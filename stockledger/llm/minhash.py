@@ -24,7 +24,7 @@ from stockledger.llm.storage import stored, table
 
 BANDS, ROWS = 24, 6  # a pair at similarity 0.8 misses every band once in 1,500 cases
 SALTS = 8  # hashes per shingle, so that short texts fill the bins too
-_KEPT_WORDS = 1_000_000
+_KEPT_WORDS = 200_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:

@@ -28,7 +28,7 @@ from stockledger.llm.storage import table
 SAMPLE = 4_000  # expected training rows from each of the two groups
 TEXTS = 8  # toxic examples that hold a feature, at least
 TELLS = 0.8  # share of toxic rows among all that hold a feature, by the class prior
-_KEPT_TOKENS = 500_000
+_KEPT_TOKENS = 100_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
