@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.llm.storage import table
+from stockledger.llm.storage import keep_batches_small, table
 from stockledger.llm.vocabulary import KEPT_PIECES, Vocabulary, load_vocabulary, pieces
 
 KEPT_PAIRS = 200_000  # pair tests a worker remembers before it starts afresh
@@ -106,6 +106,8 @@ def _codec(vocabulary_json: str) -> BpeCodec:
 def encode(text: Column, vocabulary_json: str) -> Column:
     """Column of packed ids (binary); a NULL or empty text has none."""
 
+    keep_batches_small()
+
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(vocabulary_json)
@@ -121,6 +123,8 @@ def decode(ids: Column, vocabulary_json: str) -> Column:
     Bytes that are not valid UTF-8 come back as replacement characters.
     """
 
+    keep_batches_small()
+
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(vocabulary_json)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.llm.storage import table
+from stockledger.llm.storage import keep_batches_small, table
 
 SAMPLE = 1_000
 SWITCH = 12.0  # cost of a change of language, in nats
@@ -181,6 +181,8 @@ def identify(text: Column, model: LanguageModel) -> Column:
         [("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())])))]
     )
 
+    keep_batches_small()
+
     @F.arrow_udf("lang string, score double, spans array<struct<start:int,end:int,lang:string>>")
     def labels(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         labeller = LanguageSpans(model)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.llm.components import components
-from stockledger.llm.storage import stored, table
+from stockledger.llm.storage import keep_batches_small, stored, table
 
 BANDS, ROWS = 24, 6  # a pair at similarity 0.8 misses every band once in 1,500 cases
 SALTS = 8  # hashes per shingle, so that short texts fill the bins too
@@ -92,6 +92,8 @@ def _sketch(text: Column, words: int) -> Column:
     """Struct of the set's size, a 128-bit digest of the set and the bucket of each band."""
     kind = pa.struct([("n", pa.int64()), ("digest", pa.binary()), ("bands", pa.list_(pa.int64()))])
 
+    keep_batches_small()
+
     @F.arrow_udf("n long, digest binary, bands array<long>")
     def sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -106,6 +108,8 @@ def _sketch(text: Column, words: int) -> Column:
 
 
 def _shingle_column(text: Column, words: int) -> Column:
+    keep_batches_small()
+
     @F.arrow_udf("array<long>")
     def hashes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

@@ -8,11 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockledger.session import ensure_checkpoint_dir
 
+TEXTS_PER_BATCH = 256
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def keep_batches_small() -> None:
+    """Let texts reach Python in small batches.
+
+    Spark's default of 10,000 rows a batch is made for numbers; as many long
+    texts, with what is computed from them, would fill an executor.
+    """
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet under the cluster's checkpoint folder and read it back.
 

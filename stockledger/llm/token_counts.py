@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.llm.storage import table
+from stockledger.llm.storage import keep_batches_small, table
 from stockledger.llm.vocabulary import KEPT_PIECES, Vocabulary, load_vocabulary, pieces
 
 
@@ -64,6 +64,8 @@ def count_tokens(text: Column, vocabulary_json: str) -> Column:
     """
     whole = whole_tokens(Vocabulary(vocabulary_json))
 
+    keep_batches_small()
+
     @F.arrow_udf("long")
     def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = _counter(vocabulary_json, whole)

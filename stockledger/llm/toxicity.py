@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.llm.storage import table
+from stockledger.llm.storage import keep_batches_small, table
 
 SAMPLE = 4_000  # expected training rows from each of the two groups
 TEXTS = 8  # toxic examples that hold a feature, at least
@@ -63,6 +63,8 @@ class ToxicityModel:
 
 
 def _feature_rows(texts: DataFrame) -> list[np.ndarray]:
+    keep_batches_small()
+
     @F.arrow_udf("binary")
     def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = _TokenFeatures()
@@ -161,6 +163,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
 def score(text: Column, model: ToxicityModel) -> Column:
     """Probability (0 to 1) that a text is toxic; NULL and empty texts get the model's base score."""
 
+    keep_batches_small()
+
     @F.arrow_udf("double")
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = _TokenFeatures({int(f): i for i, f in enumerate(model.features)})
