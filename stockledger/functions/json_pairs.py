@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PAIR = "struct<key:string,value:string>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def json_object_pairs(df: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
@@ -18,24 +19,30 @@ def json_object_pairs(df: DataFrame, text_col: str, keep: list[str]) -> DataFram
     one such row with ``well_formed`` false; NULL text gives no row.
     """
     text = F.col(text_col)
-    parsed = F.from_json(text, "map<string,string>")
-    trimmed = F.trim(text)
-    # from_json stops after the first complete value; the guard refuses trailing text.
-    well = parsed.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
+    parsed = _object(text)
+    well = parsed.isNotNull()
     entries = F.map_entries(parsed)
     last_wins = F.filter(
         entries,
         lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda x: x["key"] == e["key"]),
     )
+    # A JSON null is parsed as NULL; the key tells it from an empty object.
+    value = F.when(F.col("_kv.key").isNotNull(), F.coalesce("_kv.value", F.lit("null")))
     empty = F.array(F.lit(None).cast(_PAIR))
     items = F.when(well & (F.size(entries) > 0), last_wins.cast(f"array<{_PAIR}>")).otherwise(empty)
     return (
         df.filter(text.isNotNull())
         .select(*keep, well.alias("well_formed"), F.explode(items).alias("_kv"))
-        .select(*keep, F.col("_kv.key").alias("key"), F.col("_kv.value").alias("value"), "well_formed")
+        .select(*keep, F.col("_kv.key").alias("key"), value.alias("value"), "well_formed")
     )
 
 
 def is_json_object(text: Column) -> Column:
-    trimmed = F.trim(text)
-    return F.from_json(text, "map<string,string>").isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
+    return _object(text).isNotNull()
+
+
+def _object(text: Column) -> Column:
+    """The object as a map of texts; NULL unless ``text`` is one strict JSON object and nothing else."""
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", _STRICT)
+    bare = F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.when((F.size(listed) == 1) & bare.startswith("{") & bare.endswith("}"), listed[0])

@@ -13,14 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.session import checkpoint
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
-ROWS_PER_RANGE = 2_000_000
 
 
 def assign_identity(
@@ -35,16 +33,10 @@ def assign_identity(
     ``order_by`` holds sort expressions (ascending, NULLs first unless stated);
     ``base`` is a scalar column such as ``max(id).scalar()``.  Rows equal in all
     sort columns are interchangeable.  Returns ``df``'s columns plus ``id_col``.
-    The number of ranges follows the row count unless ``partitions`` is given.
+    The session sets the number of ranges unless ``partitions`` is given.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if partitions is None:
-            # Enough ranges that none holds more than ROWS_PER_RANGE rows.
-            partitions = max(1, -(-cached.count() // ROWS_PER_RANGE))
-        ranged = checkpoint(cached.repartitionByRange(partitions, *order_by).sortWithinPartitions(*order_by))
-    finally:
-        cached.unpersist()
+    ranged = df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
+    ranged = checkpoint(ranged.sortWithinPartitions(*order_by))
     mid = F.monotonically_increasing_id()
     positioned = ranged.withColumn("_mid", mid).select(
         "*",

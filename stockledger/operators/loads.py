@@ -97,7 +97,7 @@ def validate_warehouse_movements(raw: DataFrame, batches: DataFrame) -> Movement
     known = validate(raw.filter(F.col("movement_id").isNotNull()), spec, parents)
     new = raw.filter(F.col("movement_id").isNull())
     new_rows = validate(
-        new, spec, parents, distinct_rows=new.withColumn(COPIES, F.lit(1).cast("long"))
+        new, spec, parents, distinct_rows=new.withColumn(COPIES, F.lit(1).cast("long")), check_key=False
     )
     base = F.coalesce(raw.select(F.max("movement_id")).scalar(), F.lit(0).cast("long"))
     return MovementValidation(

@@ -139,6 +139,7 @@ def validate(
     extra_rules: Sequence[tuple[str, Column]] = (),
     extra_flags: Sequence[tuple[str, str]] = (),
     distinct_rows: DataFrame | None = None,
+    check_key: bool = True,
 ) -> Validation:
     """Validate ``raw`` against ``spec``.
 
@@ -147,7 +148,8 @@ def validate(
     ``extra_flags`` names boolean columns already on ``distinct_rows`` that
     mark further rule breaks (used for rules computed outside, such as the
     category tree's fixed point).  ``distinct_rows`` may be passed when the
-    caller already merged copies.
+    caller already merged copies.  ``check_key`` is off for new rows that have
+    no key yet.
     """
     parents = parents or {}
     cols = spec.column_names
@@ -160,10 +162,11 @@ def validate(
     # column; all rules are then resolved in a single projection.
     checks: list[tuple[str, Column]] = list(row_rules(spec, extra_rules))
 
-    pk = key_column(spec)
-    clashes = key_clashes(df, pk, "_pk")
-    df = df.join(clashes, pk == clashes["_pk"], "left")
-    checks.append(("primary_key", F.col("_pk").isNotNull()))
+    if check_key:
+        pk = key_column(spec)
+        clashes = key_clashes(df, pk, "_pk")
+        df = df.join(clashes, pk == clashes["_pk"], "left")
+        checks.append(("primary_key", F.col("_pk").isNotNull()))
 
     for i, ucols in enumerate(spec.unique):
         prefix = f"_u{i}_"
@@ -176,7 +179,10 @@ def validate(
         if fk.parent in parents and fk.parent != spec.name:
             keys = parent_keys(parents[fk.parent], fk, f"_fk{i}")
             child = F.lower(F.col(fk.column)) if fk.case_insensitive else F.col(fk.column)
-            df = df.join(keys, child == keys[f"_fk{i}"], "left")
+            # Rows without a reference match nothing; a second key spreads them over the tasks.
+            spread = F.when(F.col(fk.column).isNull(), F.pmod(F.xxhash64(*cols), F.lit(1 << 20))).otherwise(F.lit(0))
+            keys = keys.withColumn(f"_at{i}", F.lit(0).cast("long"))
+            df = df.join(keys, (child == keys[f"_fk{i}"]) & (spread == keys[f"_at{i}"]), "left")
             checks.append(("foreign_key", F.col(fk.column).isNotNull() & F.col(f"_fk{i}").isNull()))
 
     for name, colname in extra_flags:

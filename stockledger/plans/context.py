@@ -9,6 +9,7 @@ materialize (numbering new movements, the category fixed point).
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockledger.operators import loads as L
 from stockledger.operators.validate import Validation, distinct_with_copies
 from stockledger.session import configure, ensure_checkpoint_dir
+from stockledger.sources.store import append_validated
 from stockledger.sources.tables import SPECS, read_raw
 
 
@@ -24,7 +26,6 @@ class Tables:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
-        ensure_checkpoint_dir(spark)
         self.folder = folder
         self._raw: dict[str, DataFrame] = {}
         self._distinct: dict[str, DataFrame] = {}
@@ -35,16 +36,30 @@ class Tables:
             self._raw[table] = read_raw(self.spark, self.folder, table)
         return self._raw[table]
 
+    @cached_property
+    def store(self) -> str:
+        """This job's folder for stored tables, on the cluster's shared storage."""
+        return f"{ensure_checkpoint_dir(self.spark).rstrip('/')}/loads/{uuid.uuid4().hex}"
+
     def parent(self, table: str) -> DataFrame:
         """Accepted rows of a parent table, as its children check references against them.
 
-        The plan is shared by every child in one job, so Spark reuses its
-        shuffles instead of validating the parent again for each child.
+        Written once in a job and read back, so no child validates it again.
         """
         if table not in self._parents:
-            self._parents[table] = self.validation(table).accepted
+            accepted = self.validation(table).accepted
+            path = f"{self.store}/parents/{table}"
+            accepted.write.parquet(path)
+            self._parents[table] = self.spark.read.schema(accepted.schema).parquet(path)
         return self._parents[table]
 
+    def load(self, table: str) -> DataFrame:
+        """Append accepted rows to the job's stored table, set the others aside, return the table."""
+        validation = self.validation(table)
+        path = f"{self.store}/tables/{table}"
+        append_validated(validation, path, f"{self.store}/quarantine/{table}")
+        return self.spark.read.schema(validation.accepted.schema).parquet(path)
+
     def distinct(self, table: str) -> DataFrame:
         """Distinct raw rows of ``table`` (exact copies merged) with ``_copies``."""
         if table not in self._distinct:

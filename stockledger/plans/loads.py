@@ -1,9 +1,9 @@
-"""The twelve load jobs: validate raw records, return the accepted rows.
+"""The twelve load jobs: validate raw records and store what passes.
 
-Each job reads the raw tables of a folder, validates them (parents first) and
-returns the accepted rows in the declared columns.  ``append_validated`` in
-:mod:`stockledger.sources.store` writes them, with rejects set aside in a
-quarantine or, in strict mode, nothing at all when any row fails.
+Each job reads the raw tables of a folder, validates them (parents first),
+appends the accepted rows to a table in the job's folder on shared storage,
+sets the others aside beside it with the names of the rules they break, and
+returns the stored table.
 """
 
 from __future__ import annotations
@@ -16,17 +16,17 @@ from stockledger.plans.context import Tables
 
 def load_stock_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Opening stock balances: product and quantity set, key not clashing."""
-    return Tables(spark, folder).stock_rows.accepted
+    return Tables(spark, folder).load("stock_rows")
 
 
 def load_production_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Production batches: required columns, number length, status label, key."""
-    return Tables(spark, folder).production_batches.accepted
+    return Tables(spark, folder).load("production_batches")
 
 
 def load_warehouse_movements(spark: SparkSession, folder: str) -> DataFrame:
     """Movements of accepted batches; rows without an id are numbered as new."""
-    return Tables(spark, folder).warehouse_movements.accepted
+    return Tables(spark, folder).load("warehouse_movements")
 
 
 def assign_movement_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,17 +36,17 @@ def assign_movement_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_invoices(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice headers: number length, status label, key."""
-    return Tables(spark, folder).invoices.accepted
+    return Tables(spark, folder).load("invoices")
 
 
 def load_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice lines of accepted invoices and, if given, accepted batches."""
-    return Tables(spark, folder).invoice_lines.accepted
+    return Tables(spark, folder).load("invoice_lines")
 
 
 def load_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Category tree: row rules, unique code, parents accepted to a fixed point."""
-    return Tables(spark, folder).categories.accepted
+    return Tables(spark, folder).load("categories")
 
 
 def merge_article_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,32 +56,32 @@ def merge_article_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Current articles: pattern, warranty range, unique number, known category."""
-    return Tables(spark, folder).articles.accepted
+    return Tables(spark, folder).load("articles")
 
 
 def load_lots(spark: SparkSession, folder: str) -> DataFrame:
     """Logistics batches of accepted products, with shape, quantity and status rules."""
-    return Tables(spark, folder).lots.accepted
+    return Tables(spark, folder).load("lots")
 
 
 def load_sites(spark: SparkSession, folder: str) -> DataFrame:
     """Warehouse sites, including occupancy not above capacity."""
-    return Tables(spark, folder).sites.accepted
+    return Tables(spark, folder).load("sites")
 
 
 def load_storage_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Storage cells of accepted sites, unique code within a site."""
-    return Tables(spark, folder).storage_cells.accepted
+    return Tables(spark, folder).load("storage_cells")
 
 
 def load_product_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Lot transactions of accepted lots and cells; lot GUIDs in lower case."""
-    return Tables(spark, folder).product_transactions.accepted
+    return Tables(spark, folder).load("product_transactions")
 
 
 def load_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """Shipments of accepted lots from accepted sites, with the delivery-date rule."""
-    return Tables(spark, folder).shipments.accepted
+    return Tables(spark, folder).load("shipments")
 
 
 def merge_article_feed(current: DataFrame, feed: DataFrame) -> DataFrame:

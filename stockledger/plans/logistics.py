@@ -65,11 +65,11 @@ def site_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     held = (
         balances(t.product_transactions.accepted)
-        .join(t.storage_cells.accepted.select("cell_id", "warehouse_id"), "cell_id")
+        .join(t.parent("storage_cells").select("cell_id", "warehouse_id"), "cell_id")
         .groupBy("warehouse_id")
         .agg(F.sum("net").alias("held"))
     )
-    sites = t.sites.accepted.select("warehouse_id", F.col("current_occupancy").alias("stored_occupancy"), "capacity")
+    sites = t.parent("sites").select("warehouse_id", F.col("current_occupancy").alias("stored_occupancy"), "capacity")
     out = sites.join(held, "warehouse_id", "left").withColumn("held", F.coalesce(F.col("held"), F.lit(0)).cast("long"))
     return out.select(
         "warehouse_id",
@@ -103,10 +103,10 @@ def expired_lots_in_cells(spark: SparkSession, folder: str, as_of=None) -> DataF
     t = Tables(spark, folder)
     moment = timestamp_literal(as_of or DEFAULT_AS_OF)
     held = stock_asof(t.product_transactions.accepted, moment).filter(F.col("quantity") > 0)
-    lots = t.lots.accepted.select(F.lower("batch_id").alias("batch_id"), "expiration_date").filter(
+    lots = t.parent("lots").select(F.lower("batch_id").alias("batch_id"), "expiration_date").filter(
         F.col("expiration_date") < moment
     )
-    cells = t.storage_cells.accepted.select("cell_id", "warehouse_id")
+    cells = t.parent("storage_cells").select("cell_id", "warehouse_id")
     return held.join(lots, "batch_id").join(cells, "cell_id", "left").select(
         "batch_id",
         "cell_id",
@@ -146,7 +146,7 @@ def _lot_shipments(t: Tables) -> DataFrame:
 
 
 def _lots(t: Tables) -> DataFrame:
-    return t.lots.accepted.select(F.lower("batch_id").alias("batch_id"))
+    return t.parent("lots").select(F.lower("batch_id").alias("batch_id"))
 
 
 def lot_movement_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,7 +260,6 @@ def _lot_keys(spark: SparkSession, lots) -> DataFrame:
         frame = lots.select(F.col(lots.columns[0]).cast("string").alias("batch_id"))
     else:
         frame = spark.createDataFrame([(v,) for v in lots], "batch_id string")
-        frame = F.broadcast(frame)
     return frame.filter(F.col("batch_id").isNotNull()).select(F.lower("batch_id").alias("batch_id")).distinct()
 
 
@@ -322,7 +321,7 @@ def category_article_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Current accepted products directly in, and anywhere below, each reachable category."""
     t = Tables(spark, folder)
     paths = root_paths(t.raw("categories"), "category_id", "parent_category_id")
-    products = t.articles.accepted.select(F.col("product_category_id").alias("category_id"), "is_active")
+    products = t.parent("articles").select(F.col("product_category_id").alias("category_id"), "is_active")
     per_category = products.groupBy("category_id").agg(
         F.count(F.lit(1)).alias("direct"),
         F.count(F.when(F.col("is_active"), 1)).alias("active"),

@@ -19,12 +19,9 @@ from pyspark.sql import types as T
 from stockledger.operators.ledger import timestamp_literal
 from stockledger.plans.accepted_sql import with_accepted
 from stockledger.plans.context import Tables
-from stockledger.sources.store import cluster_transactions
+from stockledger.sources.store import read_clustered, write_clustered
 from stockledger.sources.tables import KNOWN_LOT_STATUS_IDS
 
-# Lists longer than this are not broadcast from the driver.
-BROADCAST_LIST_LIMIT = 100_000
-
 LOTS_WINDOW = (dt.datetime(2023, 1, 1), dt.datetime(2024, 1, 1))
 TRANSACTIONS_WINDOW = (dt.datetime(2024, 1, 1), dt.datetime(2024, 7, 1))
 SHIPPING_WINDOW = (dt.datetime(2024, 1, 1), dt.datetime(2025, 1, 1))
@@ -36,10 +33,7 @@ def key_frame(spark: SparkSession, values, name: str, dtype: T.DataType, lower:
     if isinstance(values, DataFrame):
         frame = values.select(F.col(values.columns[0]).cast(dtype).alias(name))
     else:
-        values = list(values)
         frame = spark.createDataFrame([(v,) for v in values], T.StructType([T.StructField(name, dtype)]))
-        if len(values) <= BROADCAST_LIST_LIMIT:
-            frame = F.broadcast(frame)
     frame = frame.filter(F.col(name).isNotNull())
     if lower:
         frame = frame.select(F.lower(name).alias(name))
@@ -51,7 +45,7 @@ def products_by_article(spark: SparkSession, folder: str, articles=None) -> Data
     t = Tables(spark, folder)
     wanted = key_frame(spark, t.raw("articles").select("article_number") if articles is None else articles,
                        "article_number", T.StringType())
-    products = t.articles.accepted
+    products = t.parent("articles")
     return products.join(wanted, "article_number", "left_semi").select(*products.columns)
 
 
@@ -60,18 +54,18 @@ def products_by_category(spark: SparkSession, folder: str, categories=None) -> D
     t = Tables(spark, folder)
     ids = t.raw("categories").select("category_id") if categories is None else categories
     wanted = key_frame(spark, ids, "product_category_id", T.LongType())
-    names = t.categories.accepted.select(
+    names = t.parent("categories").select(
         F.col("category_id").alias("product_category_id"), "category_name"
     )
     return (
-        t.articles.accepted.join(wanted, "product_category_id", "left_semi")
+        t.parent("articles").join(wanted, "product_category_id", "left_semi")
         .join(names, "product_category_id")
         .select("product_id", "article_number", "product_name", "product_category_id", "category_name")
     )
 
 
 def _accepted_lots(t: Tables) -> DataFrame:
-    return t.lots.accepted
+    return t.parent("lots")
 
 
 def lots_by_product(spark: SparkSession, folder: str, products=None) -> DataFrame:
@@ -146,8 +140,11 @@ def shipments_by_dates(
 
 
 def write_clustered_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted transactions with day and month, laid out as the clustered store writes them."""
-    return cluster_transactions(Tables(spark, folder).product_transactions.accepted)
+    """Write accepted transactions to a store with a folder per month, and return it."""
+    t = Tables(spark, folder)
+    path = f"{t.store}/clustered/product_transactions"
+    write_clustered(t.product_transactions.accepted, path)
+    return read_clustered(spark, path).withColumn("transaction_month", F.col("transaction_month").cast("date"))
 
 
 # Reference SQL (DuckDB) for the jobs above with their default parameters.

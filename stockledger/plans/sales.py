@@ -32,7 +32,7 @@ def reconcile_invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("total_price").cast("decimal(20,2)").alias("line_total"),
         F.count(F.lit(1)).alias("line_count"),
     )
-    joined = t.invoices.accepted.select("sale_id", "total_amount").join(per_invoice, "sale_id", "left")
+    joined = t.parent("invoices").select("sale_id", "total_amount").join(per_invoice, "sale_id", "left")
     return joined.filter(~F.col("total_amount").eqNullSafe(F.col("line_total"))).select(
         "sale_id",
         "total_amount",
@@ -51,7 +51,7 @@ def _invoice_totals(t: Tables) -> DataFrame:
     lines = t.invoice_lines.accepted.groupBy("sale_id").agg(
         F.sum("total_price").alias("revenue"), F.count(F.lit(1)).alias("lines")
     )
-    heads = t.invoices.accepted.select("sale_id", _month("sale_date").alias("month"), "status")
+    heads = t.parent("invoices").select("sale_id", _month("sale_date").alias("month"), "status")
     return heads.join(lines, "sale_id")
 
 
@@ -70,7 +70,7 @@ def revenue_by_month_status(spark: SparkSession, folder: str) -> DataFrame:
 def product_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Quantity and revenue per product and month, with revenue year to date."""
     t = Tables(spark, folder)
-    heads = t.invoices.accepted.filter(F.col("sale_date").isNotNull()).select(
+    heads = t.parent("invoices").filter(F.col("sale_date").isNotNull()).select(
         "sale_id", _month("sale_date").alias("month")
     )
     monthly = (
@@ -128,48 +128,44 @@ def stratified_movement_sample(
     return moves.filter(F.col("movement_type").isin(list(MOVEMENT_TYPES)) & (draw < F.lit(int(fraction * buckets))))
 
 
-def demand_forecast(
-    spark: SparkSession, folder: str, horizon: int = 3, window_months: int = 12
-) -> DataFrame:
-    """Forecast monthly sold quantity per product with a least-squares trend.
+def demand_forecast(spark: SparkSession, folder: str, horizon: int = 3) -> DataFrame:
+    """Forecast monthly sold quantity of every product ever sold, by a least-squares trend.
 
     History is the sold quantity (accepted lines of dated accepted invoices,
-    all statuses) per product and month.  For each product a straight line is
-    fitted to the last ``window_months`` months before the latest month with
-    any sale, counting months without sales as zero, and extended
-    ``horizon`` months ahead; forecasts below zero are cut to zero.  Every
-    sum is a Spark aggregate, so one pass over the lines fits all products.
+    all statuses) per product and month.  It ends with the month up to which
+    99.9 % of the products' sales months lie, so that a few invoices dated far
+    ahead do not move it; sales after it count in that month.  A straight line
+    is fitted from a product's first month to the end, months without sales
+    being zero, and extended ``horizon`` months ahead, never below zero.
     """
     t = Tables(spark, folder)
-    heads = t.invoices.accepted.filter(F.col("sale_date").isNotNull()).select(
-        "sale_id", _month("sale_date").alias("month")
-    )
+    heads = t.parent("invoices").filter(F.col("sale_date").isNotNull()).select("sale_id", _month("sale_date").alias("month"))
+    number = (F.year("month") * 12 + F.month("month")).cast("long")
     monthly = (
         t.invoice_lines.accepted.join(heads, "sale_id")
-        .groupBy("product_id", "month")
+        .groupBy("product_id", number.alias("m"))
         .agg(F.sum("quantity").cast("double").alias("q"))
     )
-    last = monthly.select(F.max("month")).scalar()
-    # x = 1 .. n over the window ending at the last month; absent months are zeros.
-    x = (F.months_between(F.col("month"), F.add_months(last, -window_months)).cast("int")).alias("x")
-    n = float(window_months)
-    sx = n * (n + 1) / 2
-    sxx = n * (n + 1) * (2 * n + 1) / 6
-    recent = monthly.select("product_id", "q", x).filter(F.col("x").between(1, window_months))
-    fits = recent.groupBy("product_id").agg(
+    end = monthly.select(F.percentile_approx("m", F.lit(0.999), F.lit(10_000))).scalar()
+    month = F.least(F.col("m"), end)
+    fits = monthly.groupBy("product_id").agg(
         F.sum("q").alias("sq"),
-        F.sum(F.col("x") * F.col("q")).alias("sxq"),
-        F.count(F.lit(1)).alias("active_months"),
+        F.sum(month * F.col("q")).alias("smq"),
+        F.min(month).alias("first"),
+        F.countDistinct(month).alias("active_months"),
     )
-    slope = (F.lit(n) * F.col("sxq") - F.lit(sx) * F.col("sq")) / F.lit(n * sxx - sx * sx)
-    intercept = (F.col("sq") - slope * F.lit(sx)) / F.lit(n)
+    n = (end - F.col("first") + 1).cast("double")
+    fits = fits.select("*", n.alias("n"), (F.col("smq") - (F.col("first") - 1) * F.col("sq")).alias("sxq"))
+    n, sx = F.col("n"), F.col("n") * (F.col("n") + 1) / 2
+    sxx = n * (n + 1) * (2 * n + 1) / 6
+    slope = F.when(n > 1, (n * F.col("sxq") - sx * F.col("sq")) / (n * sxx - sx * sx)).otherwise(F.lit(0.0))
+    fits = fits.withColumn("slope", slope).withColumn("intercept", (F.col("sq") - F.col("slope") * sx) / n)
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h")
-    return fits.select("product_id", "active_months", slope.alias("slope"), intercept.alias("intercept"), steps).select(
+    ahead = end + F.col("h") - 1
+    return fits.select("product_id", "active_months", "slope", "intercept", "n", steps).select(
         "product_id",
-        F.add_months(last, F.col("h")).alias("forecast_month"),
-        F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * (F.lit(n) + F.col("h"))).alias(
-            "forecast_quantity"
-        ),
+        F.make_date(F.floor(ahead / 12).cast("int"), (ahead % 12 + 1).cast("int"), F.lit(1)).alias("forecast_month"),
+        F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * (n + F.col("h"))).alias("forecast_quantity"),
         F.col("slope").alias("monthly_trend"),
         "active_months",
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stockledger.operators import ledger as LG
 from stockledger.plans.accepted_sql import with_accepted
 from stockledger.plans.context import Tables
+from stockledger.streaming.snapshots import finished_batches, latest_snapshot, write_snapshot
 from stockledger.sources.tables import RECEIPT, WRITE_OFF
 
 # Posting time used when none is given, so reruns give identical stamps.
@@ -30,20 +31,20 @@ def resolve_movement_product(spark: SparkSession, folder: str) -> DataFrame:
     """Each accepted movement with the product of its production batch."""
     t = Tables(spark, folder)
     return LG.resolve_product(
-        t.warehouse_movements.accepted, t.production_batches.accepted
+        t.warehouse_movements.accepted, t.parent("production_batches")
     ).select("movement_id", "batch_id", "product_id")
 
 
 def movement_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted movements signed by type: receipt +, write-off −, adjustment 0."""
     t = Tables(spark, folder)
-    return LG.movement_deltas(t.warehouse_movements.accepted, t.production_batches.accepted).select(
+    return LG.movement_deltas(t.warehouse_movements.accepted, t.parent("production_batches")).select(
         "movement_id", "product_id", "movement_date", "delta"
     )
 
 
 def _post_movements(t: Tables, labels: tuple[str, ...] | None, now) -> DataFrame:
-    deltas = LG.movement_deltas(t.warehouse_movements.accepted_unnumbered, t.production_batches.accepted)
+    deltas = LG.movement_deltas(t.warehouse_movements.accepted_unnumbered, t.parent("production_batches"))
     if labels is not None:
         deltas = deltas.filter(F.col("movement_type").isin(list(labels)))
     return LG.apply_deltas(t.stock_rows.accepted, deltas.select("product_id", "delta"), _now(now))
@@ -72,14 +73,14 @@ def apply_sales(spark: SparkSession, folder: str, now=None) -> DataFrame:
 
 
 def stock_on_hand(spark: SparkSession, folder: str, now=None) -> DataFrame:
-    """Stock rows after both ledgers have been posted."""
+    """Stock rows after both ledgers have been posted, written as a new snapshot."""
     t = Tables(spark, folder)
-    return stock_on_hand_of(t, now)
+    return write_stock_snapshot(stock_on_hand_of(t, now), f"{t.store}/stock")
 
 
 def stock_on_hand_of(t: Tables, now=None) -> DataFrame:
     deltas = LG.ledger_deltas(
-        t.warehouse_movements.accepted_unnumbered, t.production_batches.accepted, t.invoice_lines.accepted
+        t.warehouse_movements.accepted_unnumbered, t.parent("production_batches"), t.invoice_lines.accepted
     )
     return LG.apply_deltas(t.stock_rows.accepted, deltas, _now(now))
 
@@ -93,14 +94,14 @@ def running_stock(spark: SparkSession, folder: str) -> DataFrame:
     spread over many tasks, then joined to the product's stock rows.
     """
     t = Tables(spark, folder)
-    moves = LG.movement_deltas(t.warehouse_movements.accepted, t.production_batches.accepted).select(
+    moves = LG.movement_deltas(t.warehouse_movements.accepted, t.parent("production_batches")).select(
         "product_id",
         F.lit("movement").alias("source"),
         F.col("movement_id").alias("source_id"),
         F.col("movement_date").alias("event_time"),
         "delta",
     )
-    invoices = t.invoices.accepted.select("sale_id", "sale_date")
+    invoices = t.parent("invoices").select("sale_id", "sale_date")
     sales = (
         LG.sale_deltas(t.invoice_lines.accepted)
         .join(invoices, "sale_id", "left")
@@ -129,7 +130,7 @@ def running_stock(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _flows(t: Tables) -> DataFrame:
-    moves = LG.movement_flows(t.warehouse_movements.accepted_unnumbered, t.production_batches.accepted)
+    moves = LG.movement_flows(t.warehouse_movements.accepted_unnumbered, t.parent("production_batches"))
     sold = t.invoice_lines.accepted.groupBy("product_id").agg(
         F.sum("quantity").cast(LG.SUM_QTY).alias("sold")
     )
@@ -185,7 +186,7 @@ def batch_receipt_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("batch_id")
         .agg(F.sum("quantity").alias("sold"))
     )
-    batches = t.production_batches.accepted.select("batch_id", "product_id", "quantity_produced")
+    batches = t.parent("production_batches").select("batch_id", "product_id", "quantity_produced")
     joined = batches.join(moves, "batch_id", "left").join(sold, "batch_id", "left")
     sums = [F.coalesce(F.col(c), F.lit(0)).cast(LG.SUM_QTY).alias(c) for c in ("received", "written_off", "sold")]
     out = joined.select("batch_id", "product_id", "quantity_produced", *sums)
@@ -338,7 +339,7 @@ def stock_turnover(spark: SparkSession, folder: str, days: int = 90, now=None) -
     values, products about to run out small ones.
     """
     t = Tables(spark, folder)
-    heads = t.invoices.accepted.filter(F.col("sale_date").isNotNull()).select("sale_id", "sale_date")
+    heads = t.parent("invoices").filter(F.col("sale_date").isNotNull()).select("sale_id", "sale_date")
     last = heads.select(F.max(F.to_date("sale_date"))).scalar()
     recent = heads.filter(F.to_date("sale_date") > F.date_sub(last, days))
     sold = (
@@ -369,7 +370,7 @@ def batch_expiry_exposure(spark: SparkSession, folder: str) -> DataFrame:
     quantity that may have to be written off when the month comes.
     """
     t = Tables(spark, folder)
-    batches = t.production_batches.accepted.filter(F.col("expiry_date").isNotNull()).select(
+    batches = t.parent("production_batches").filter(F.col("expiry_date").isNotNull()).select(
         "batch_id", F.trunc("expiry_date", "month").alias("expiry_month"), "quantity_produced"
     )
     received = (
@@ -438,10 +439,12 @@ GROUP BY 1
 """
 
 
-def write_stock_snapshot(stock_rows: DataFrame, path: str) -> None:
-    """Write a stock snapshot; a balance overflow fails the job and commits no file.
+def write_stock_snapshot(stock_rows: DataFrame, path: str) -> DataFrame:
+    """Write a new version of the stock under ``path`` and return it as stored.
 
-    The final cast to decimal(10,3) raises during the write job, before the
-    output commit, so the target folder gets no data files.
+    Earlier versions stay.  A balance overflow fails the write job, which then
+    leaves no finished version, so readers keep the last good one.
     """
-    stock_rows.write.mode("overwrite").parquet(path)
+    spark = stock_rows.sparkSession
+    write_snapshot(stock_rows, path, max(finished_batches(spark, path), default=-1) + 1)
+    return latest_snapshot(spark, path)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.operators.ledger import timestamp_literal
 from stockledger.operators.validate import COPIES, RULES, Validation
+from stockledger.sources.tables import SPECS
 
 
 class RejectedRows(Exception):
@@ -27,22 +29,50 @@ def append_validated(
     ``quarantine`` appends the accepted rows and sets the rejected ones aside
     in ``quarantine_path`` with the names of the rules they break and their
     raw copy count.
+
+    Keys hold across loads: a row whose key is stored with other content breaks
+    ``primary_key``, and one that is stored already is not appended again.
     """
     if mode not in ("strict", "quarantine"):
         raise ValueError(f"unknown mode {mode!r}")
-    stamp = loaded_at if loaded_at is not None else F.localtimestamp()
-    if mode == "strict":
-        if not validation.rejected.isEmpty():
-            counts = {r.rule: r.rows for r in validation.rule_counts().collect()}
-            raise RejectedRows(f"{validation.table}: rejected rows per rule {counts}")
-        validation.accepted.write.mode("append").parquet(table_path)
-        return
-    if quarantine_path is None:
+    if mode == "quarantine" and quarantine_path is None:
         raise ValueError("quarantine mode needs a quarantine path")
-    validation.accepted.write.mode("append").parquet(table_path)
-    validation.rejected.select(*validation.columns, RULES, COPIES, stamp.alias("loaded_at")).write.mode(
-        "append"
-    ).parquet(quarantine_path)
+    stamp = loaded_at if loaded_at is not None else F.localtimestamp()
+    # Both writes below read the outcome; it is computed once.
+    flagged = validation.flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted, rejected = validation.accepted, validation.rejected
+        if exists(accepted.sparkSession, table_path):
+            stored = accepted.sparkSession.read.schema(accepted.schema).parquet(table_path)
+            accepted, clashing = against_stored(accepted, stored, SPECS[validation.table].key)
+            clashing = clashing.withColumns({RULES: F.array(F.lit("primary_key")), COPIES: F.lit(1).cast("long")})
+            rejected = rejected.unionByName(clashing)
+        if mode == "strict":
+            if not rejected.isEmpty():
+                counts = {r.rule: r.n for r in rejected.select(F.explode(RULES).alias("rule"), COPIES).groupBy("rule").agg(F.sum(COPIES).alias("n")).collect()}
+                raise RejectedRows(f"{validation.table}: rejected rows per rule {counts}")
+        else:
+            rejected.select(*validation.columns, RULES, COPIES, stamp.alias("loaded_at")).write.mode("append").parquet(
+                quarantine_path
+            )
+        accepted.write.mode("append").parquet(table_path)
+    finally:
+        flagged.unpersist()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def against_stored(rows: DataFrame, stored: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key is not stored yet, and rows that clash with a stored row of their key.
+
+    Rows equal to a stored one are a replayed load and appear in neither.
+    """
+    keys = stored.select(F.col(key).alias("_stored")).distinct()
+    known = rows[key] == keys["_stored"]
+    return rows.join(keys, known, "left_anti"), rows.join(keys, known, "left_semi").subtract(stored)
 
 
 def with_transaction_calendar(transactions: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from stockledger.operators.validate import row_rules
 from stockledger.plans.context import Tables
 from stockledger.session import checkpoint
 from stockledger.sources.tables import SPECS
-from stockledger.streaming.common import new_job_dir, read_stream, source_path, state_partitions_for
+from stockledger.streaming.common import new_job_dir, read_stream, source_path
 from stockledger.streaming.snapshots import latest_snapshot, write_snapshot
 from stockledger.streaming.versions import EVENT, HASH, RULES, SIGN, VALID, content_hash, key_versions
 
@@ -177,9 +177,8 @@ def stream_stock_on_hand(spark: SparkSession, folder: str, job_dir: str | None =
     movements = read_stream(spark, paths[0], "warehouse_movements")
     lines = read_stream(spark, paths[1], "invoice_lines")
     stock = t.stock_rows.accepted
-    with state_partitions_for(spark, paths):
-        q = start_stock_stream(
-            spark, movements, lines, stock, t.production_batches.accepted, t.invoices.accepted, job_dir
-        )
+    q = start_stock_stream(
+        spark, movements, lines, stock, t.parent("production_batches"), t.parent("invoices"), job_dir
+    )
     q.awaitTermination()
     return read_balances(spark, job_dir, stock)

@@ -46,3 +46,23 @@ def test_article_feed_upsert_is_idempotent(spark, sf001):
     assert sorted(once.collect()) == sorted(first.collect())
     assert sorted(twice.collect()) == sorted(once.collect())
     assert once.groupBy("product_id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_keys_hold_across_loads(spark, tmp_path):
+    """A replayed load adds nothing; a stored key with other content is set aside."""
+    from pyspark.sql import functions as F
+
+    from stockledger.operators.loads import validate_sites
+    from stockledger.sources.store import append_validated
+    from stockledger.sources.tables import SPECS
+
+    row = lambda i, name: (i, f"C{i}", name, 1, None, 10, 1, None, True, None)
+    load = lambda *rows: append_validated(
+        validate_sites(spark.createDataFrame(list(rows), SPECS["sites"].schema)), str(tmp_path / "t"), str(tmp_path / "q")
+    )
+    load(row(1, "north"), row(2, "south"))
+    load(row(1, "north"), row(2, "other"), row(3, "east"))
+    table = spark.read.parquet(str(tmp_path / "t"))
+    assert sorted((r.warehouse_id, r.name) for r in table.collect()) == [(1, "north"), (2, "south"), (3, "east")]
+    aside = spark.read.parquet(str(tmp_path / "q")).filter(F.size("rules") > 0).collect()
+    assert [(r.warehouse_id, r.name, r.rules) for r in aside] == [(2, "other", ["primary_key"])]

@@ -111,12 +111,14 @@ def test_running_sum_on_a_hot_key_spread_over_buckets(spark):
     assert sorted(got.collect()) == sorted(df.withColumn("run", F.sum("v").over(w)).collect())
 
 
-def test_overflowing_snapshot_writes_nothing(spark, tmp_path):
-    import glob
+def test_overflowing_snapshot_keeps_the_last_one(spark, tmp_path):
+    from stockledger.streaming.snapshots import latest_snapshot
 
-    s = spark.createDataFrame([(1, 10, Decimal("9999999.000"), OLD)], "warehouse_id long, product_id long, quantity decimal(10,3), last_updated timestamp_ntz")
+    kinds = "warehouse_id long, product_id long, quantity decimal(10,3), last_updated timestamp_ntz"
+    s = spark.createDataFrame([(1, 10, Decimal("9999999.000"), OLD)], kinds)
     d = spark.createDataFrame([(10, Decimal("5"))], "product_id long, delta decimal(10,3)")
     target = str(tmp_path / "snapshot")
+    assert stock.write_stock_snapshot(s, target).collect() == s.collect()
     with pytest.raises(Exception):
         stock.write_stock_snapshot(LG.apply_deltas(s, d, LG.timestamp_literal(NOW)), target)
-    assert not glob.glob(f"{target}/*.parquet")
+    assert latest_snapshot(spark, target).collect() == s.collect()
