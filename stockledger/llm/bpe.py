@@ -76,13 +76,12 @@ class _PieceIds(dict):
         return found[::-1]
 
 
-class BpeCodec:
-    """Encodes texts to packed ids and back."""
+class BpeEncoder:
+    """Encodes texts to packed ids."""
 
     def __init__(self, vocabulary_json: str):
         self._vocabulary = Vocabulary(vocabulary_json)
         self._ids = _PieceIds(self._vocabulary)
-        self._bytes = self._vocabulary.token_bytes()
 
     def encode(self, text: str | None) -> bytes:
         parts = []
@@ -93,26 +92,31 @@ class BpeCodec:
                 parts.extend(map(self._ids.__getitem__, pieces(part)))
         return b"".join(parts)
 
-    def decode(self, packed: bytes) -> str:
-        ids = np.frombuffer(packed, "<u4").tolist()
-        return b"".join(map(self._bytes.__getitem__, ids)).decode("utf-8", "replace")
+
+@lru_cache(maxsize=1)
+def _encoder(vocabulary_json: str) -> BpeEncoder:
+    return BpeEncoder(vocabulary_json)
 
 
 @lru_cache(maxsize=1)
-def _codec(vocabulary_json: str) -> BpeCodec:
-    return BpeCodec(vocabulary_json)
+def _token_bytes(vocabulary_json: str) -> dict[int, bytes]:
+    return Vocabulary(vocabulary_json).token_bytes()
+
+
+def decode_ids(packed: bytes, token_bytes: dict[int, bytes]) -> str:
+    ids = np.frombuffer(packed, "<u4").tolist()
+    return b"".join(map(token_bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
 def encode(text: Column, vocabulary_json: str) -> Column:
     """Column of packed ids (binary); a NULL or empty text has none."""
-
     keep_batches_small()
 
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(vocabulary_json)
+        encoder = _encoder(vocabulary_json)
         for texts in batches:
-            yield pa.array((codec.encode(t.as_py()) for t in texts), pa.binary())
+            yield pa.array((encoder.encode(t.as_py()) for t in texts), pa.binary())
 
     return ids(text)
 
@@ -122,18 +126,32 @@ def decode(ids: Column, vocabulary_json: str) -> Column:
 
     Bytes that are not valid UTF-8 come back as replacement characters.
     """
-
     keep_batches_small()
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(vocabulary_json)
+        table_ = _token_bytes(vocabulary_json)
         for packed in batches:
-            yield pa.array((None if p is None else codec.decode(p) for p in packed.to_pylist()), pa.string())
+            yield pa.array((None if p is None else decode_ids(p, table_) for p in packed.to_pylist()), pa.string())
 
     return texts(ids)
 
 
+def round_trip(text: Column, vocabulary_json: str) -> Column:
+    """Struct of a text's packed ``ids`` and the text ``decoded`` from them, by one Python worker."""
+    keep_batches_small()
+    kind = pa.struct([("ids", pa.binary()), ("decoded", pa.string())])
+
+    @F.arrow_udf("ids binary, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, table_ = _encoder(vocabulary_json), _token_bytes(vocabulary_json)
+        for texts in batches:
+            ids = [encoder.encode(t.as_py()) for t in texts]
+            yield pa.array(({"ids": i, "decoded": decode_ids(i, table_)} for i in ids), kind)
+
+    return both(text)
+
+
 def encode_documents(docs: DataFrame, vocabulary_json: str) -> DataFrame:
     """``docs`` with packed ``ids`` (a column of that name is replaced)."""
     return docs.withColumn("ids", encode(F.col("text"), vocabulary_json))
@@ -141,11 +159,11 @@ def encode_documents(docs: DataFrame, vocabulary_json: str) -> DataFrame:
 
 def document_round_trip(spark: SparkSession, folder: str, vocabulary: str = "byte_bpe_50k.json") -> DataFrame:
     """Digests of every document's ids and of the text decoded from them."""
-    spec = load_vocabulary(vocabulary)
-    docs = encode_documents(table(spark, folder, "documents").select("doc_id", "text"), spec)
-    return docs.select("doc_id", "ids", decode(F.col("ids"), spec).alias("decoded")).select(
+    docs = table(spark, folder, "documents")
+    both = docs.select("doc_id", round_trip(F.col("text"), load_vocabulary(vocabulary)).alias("r"))
+    return both.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        (F.octet_length("r.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("r.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("r.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )

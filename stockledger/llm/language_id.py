@@ -180,7 +180,6 @@ def identify(text: Column, model: LanguageModel) -> Column:
     kind = pa.struct(
         [("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())])))]
     )
-
     keep_batches_small()
 
     @F.arrow_udf("lang string, score double, spans array<struct<start:int,end:int,lang:string>>")

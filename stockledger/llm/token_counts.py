@@ -63,7 +63,6 @@ def count_tokens(text: Column, vocabulary_json: str) -> Column:
     own library does by default; none is added at the ends.
     """
     whole = whole_tokens(Vocabulary(vocabulary_json))
-
     keep_batches_small()
 
     @F.arrow_udf("long")

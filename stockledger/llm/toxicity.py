@@ -162,7 +162,6 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
 
 def score(text: Column, model: ToxicityModel) -> Column:
     """Probability (0 to 1) that a text is toxic; NULL and empty texts get the model's base score."""
-
     keep_batches_small()
 
     @F.arrow_udf("double")

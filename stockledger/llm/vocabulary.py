@@ -14,7 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 
-from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 # A blank after a blank: the plain cuts before every blank would fall inside a token.
 _BLANK_RUN = re.compile(r"\s[ \n]|\0")
@@ -51,6 +51,8 @@ class Vocabulary:
         model, added = spec["model"], spec["added_tokens"]
         if model["type"] != "BPE" or spec["pre_tokenizer"]["type"] != "ByteLevel" or spec["normalizer"]:
             raise ValueError("a byte-level BPE vocabulary without normalizer is needed")
+        if spec["pre_tokenizer"]["add_prefix_space"]:
+            raise ValueError("vocabularies that put a blank before a text are not supported")
         if any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added):
             raise ValueError("added tokens that take in blanks or need whole words are not supported")
         self.ids: dict[str, int] = model["vocab"]
@@ -58,7 +60,8 @@ class Vocabulary:
         self.ranks = {tuple(m): rank for rank, m in enumerate(merges)}
         self.special = {t["content"]: t["id"] for t in added}
         self._special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
-        self._splitter = Tokenizer.from_str(json_text).pre_tokenizer
+        split = spec["pre_tokenizer"]
+        self._splitter = ByteLevel(add_prefix_space=False, use_regex=split.get("use_regex", True))
 
     def plain_and_special(self, text: str) -> Iterator[tuple[str, bool]]:
         """``text`` in parts, with whether a part is a special string."""
