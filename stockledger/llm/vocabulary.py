@@ -20,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 _BLANK_RUN = re.compile(r"\s[ \n]|\0")
 _CUT = re.compile(r"(?<=\S)(?=[ \n])")
 
-KEPT_PIECES = 200_000  # pieces a worker keeps results for before it starts afresh
+KEPT_PIECES = 500_000  # pieces a worker keeps results for before it starts afresh
 
 
 def load_vocabulary(name: str, folder: str | None = None) -> str:
