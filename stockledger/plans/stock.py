@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stockledger.operators import ledger as LG
 from stockledger.plans.accepted_sql import with_accepted
+from stockledger.operators.materials import material_requirements
 from stockledger.plans.context import Tables
 from stockledger.streaming.snapshots import finished_batches, latest_snapshot, write_snapshot
 from stockledger.sources.tables import RECEIPT, WRITE_OFF
@@ -78,6 +79,13 @@ def stock_on_hand(spark: SparkSession, folder: str, now=None) -> DataFrame:
     return write_stock_snapshot(stock_on_hand_of(t, now), f"{t.store}/stock")
 
 
+def material_requirements_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Material that all accepted production batches need by their recipes, against material stock."""
+    batches = Tables(spark, folder).parent("production_batches")
+    recipes, materials = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("recipes", "materials"))
+    return material_requirements(batches, recipes, materials)
+
+
 def stock_on_hand_of(t: Tables, now=None) -> DataFrame:
     deltas = LG.ledger_deltas(
         t.warehouse_movements.accepted_unnumbered, t.parent("production_batches"), t.invoice_lines.accepted
