@@ -40,24 +40,24 @@ class _Apart(dict):
         return apart
 
 
-class _PieceIds(dict):
-    """Packed ids by piece, computed on first use."""
+class _WordIds(dict):
+    """Packed ids by pre-token, computed on first use."""
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary = vocabulary
+        self.packed = {token: i.to_bytes(4, "little") for token, i in vocabulary.ids.items()}
         self.apart = _Apart(vocabulary)
         self.matches = ahocorasick.Automaton()
         for token in vocabulary.ids:
             self.matches.add_word(token, token)
         self.matches.make_automaton()
 
-    def __missing__(self, piece: str) -> bytes:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= KEPT_PIECES:
             self.clear()
-        tokens = [t for word in self.vocabulary.pre_tokens(piece) for t in self.tokens(word)]
-        packed = self[piece] = np.array([self.vocabulary.ids[t] for t in tokens], "<u4").tobytes()
-        return packed
+        ids = self[word] = b"".join(map(self.packed.__getitem__, self.tokens(word)))
+        return ids
 
     def tokens(self, word: str) -> list[str]:
         """Encode one pre-token."""
@@ -76,6 +76,20 @@ class _PieceIds(dict):
         return found[::-1]
 
 
+class _PieceIds(dict):
+    """Packed ids by piece, computed on first use."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__()
+        self.pre_tokens, self.words = vocabulary.pre_tokens, _WordIds(vocabulary)
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= KEPT_PIECES:
+            self.clear()
+        ids = self[piece] = b"".join(map(self.words.__getitem__, self.pre_tokens(piece)))
+        return ids
+
+
 class BpeEncoder:
     """Encodes texts to packed ids."""
 

@@ -43,6 +43,9 @@ def byte_letters() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
+_BLANK = byte_letters()[ord(" ")]
+
+
 class Vocabulary:
     """Tokens, merge ranks and special strings of one byte-level BPE file."""
 
@@ -74,6 +77,8 @@ class Vocabulary:
 
     def pre_tokens(self, piece: str) -> list[str]:
         """The pre-tokens of a piece, one letter per byte."""
+        if piece.isascii() and piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()):
+            return [piece.replace(" ", _BLANK)]  # a plain word is one pre-token
         return [p for p, _ in self._splitter.pre_tokenize_str(piece)]
 
     def merged(self, word: str) -> list[str]:
