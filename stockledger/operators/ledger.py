@@ -147,11 +147,12 @@ def running_sum(
     return joined.select(*df.columns, (F.col("_local") + F.col("_carry")).alias(out))
 
 
-def touch_on_update(stock: DataFrame, changes: DataFrame, now: Column) -> DataFrame:
+def touch_on_update(stock: DataFrame, changes: DataFrame, now: Column, keep: tuple[str, ...] = ()) -> DataFrame:
     """Apply new quantities keyed by ``warehouse_id``; stamp only rows whose value changed.
 
     ``changes`` holds ``warehouse_id, quantity``.  A row whose new quantity
-    equals the old one (NULLs equal) keeps its ``last_updated``.
+    equals the old one (NULLs equal) keeps its ``last_updated``.  ``keep`` names
+    further columns of ``stock`` to return.
     """
     new = changes.select("warehouse_id", F.col("quantity").alias("_new"))
     joined = stock.join(new, "warehouse_id", "left")
@@ -161,4 +162,5 @@ def touch_on_update(stock: DataFrame, changes: DataFrame, now: Column) -> DataFr
         "product_id",
         F.when(F.col("_new").isNotNull(), F.col("_new")).otherwise(F.col("quantity")).cast(QTY).alias("quantity"),
         F.when(changed, now).otherwise(F.col("last_updated")).alias("last_updated"),
+        *keep,
     )

@@ -56,3 +56,40 @@ def material_requirements(batches: DataFrame, recipes: DataFrame, materials: Dat
         F.col("_known").isNull().alias("unknown_component"),
         (F.col("_known").isNotNull() & ~F.col("unit").eqNullSafe(F.col("material_unit"))).alias("unit_mismatch"),
     )
+
+
+def producible(recipes: DataFrame, materials: DataFrame) -> DataFrame:
+    """Units of each product that the material stock allows, as if it alone were made.
+
+    Returns ``product_id``, ``units`` (rounded down to three decimals),
+    ``limiting_component`` (the lowest id on ties) and ``blocked``, the number of
+    components without a known stock in the recipe's unit.  With a blocked
+    component, or none that is needed, units and component are NULL.  Negative
+    stock counts as 0.
+    """
+    needs = recipes.groupBy("product_id", "component_id").agg(
+        F.sum("quantity").cast("decimal(20,3)").alias("need"),
+        F.min("unit_of_measure").alias("_unit"),
+        F.max("unit_of_measure").alias("_other_unit"),
+    )
+    stock = materials.select("material_id", "current_stock", F.col("unit_of_measure").alias("_stock_unit"))
+    known = (
+        F.col("current_stock").isNotNull()
+        & (F.col("_unit") == F.col("_stock_unit"))
+        & (F.col("_other_unit") == F.col("_stock_unit"))
+    )
+    needed = F.col("need") > 0
+    held = F.greatest("current_stock", F.lit(0).cast("decimal(10,3)"))
+    parts = needs.join(stock, needs["component_id"] == stock["material_id"], "left").select(
+        "product_id",
+        F.when(needed, ~F.coalesce(known, F.lit(False))).alias("_blocked"),
+        F.when(needed, F.struct((held / F.col("need")).alias("ratio"), "component_id")).alias("_part"),
+    )
+    least = parts.groupBy("product_id").agg(F.count_if("_blocked").alias("blocked"), F.min("_part").alias("_least"))
+    free = F.col("blocked") == 0
+    return least.select(
+        "product_id",
+        F.when(free, F.floor("_least.ratio", F.lit(3))).cast("decimal(13,3)").alias("units"),
+        F.when(free, F.col("_least.component_id")).alias("limiting_component"),
+        "blocked",
+    )

@@ -1,4 +1,4 @@
-"""Lazily built outcomes of all twelve loads over one folder of raw tables.
+"""Lazily built outcomes of all loads over one folder of raw tables.
 
 Jobs that need accepted rows of several tables (a ledger needs stock rows,
 batches, movements and lines) take them from one :class:`Tables` object, so
@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from stockledger.operators import loads as L
-from stockledger.operators.validate import Validation, distinct_with_copies
+from stockledger.operators.validate import COPIES, Validation, distinct_with_copies, validate
 from stockledger.session import configure, ensure_checkpoint_dir
 from stockledger.sources.store import append_validated
 from stockledger.sources.tables import SPECS, read_raw
@@ -58,7 +58,12 @@ class Tables:
         validation = self.validation(table)
         path = f"{self.store}/tables/{table}"
         append_validated(validation, path, f"{self.store}/quarantine/{table}")
-        return self.spark.read.schema(validation.accepted.schema).parquet(path)
+        stored = self.spark.read.schema(validation.accepted.schema).parquet(path)
+        return self._parents.setdefault(table, stored)
+
+    def set_aside(self, table: str) -> DataFrame:
+        """Copy counts of the rows that :meth:`load` set aside."""
+        return self.spark.read.schema(f"{COPIES} long").parquet(f"{self.store}/quarantine/{table}")
 
     def distinct(self, table: str) -> DataFrame:
         """Distinct raw rows of ``table`` (exact copies merged) with ``_copies``."""
@@ -122,6 +127,14 @@ class Tables:
     def shipments(self) -> Validation:
         return L.validate_shipments(self.raw("shipments"), self.parent("lots"), self.parent("sites"))
 
+    @cached_property
+    def materials(self) -> Validation:
+        return validate(self.raw("materials"), SPECS["materials"])
+
+    @cached_property
+    def recipes(self) -> Validation:
+        return validate(self.raw("recipes"), SPECS["recipes"])
+
     def validation(self, table: str) -> Validation:
         if table not in SPECS:
             raise KeyError(table)

@@ -8,9 +8,13 @@ returns the stored table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockledger.operators.versions import upsert_current
+from stockledger.operators.validate import COPIES
 from stockledger.plans.context import Tables
 
 
@@ -87,3 +91,35 @@ def load_shipments(spark: SparkSession, folder: str) -> DataFrame:
 def merge_article_feed(current: DataFrame, feed: DataFrame) -> DataFrame:
     """Upsert an article change feed into the current article table by product id."""
     return upsert_current(current, feed, "product_id", "modified_at", ("article_number", "product_name"))
+
+
+# Parents before the tables that refer to them.
+LOAD_ORDER = (
+    "categories", "articles", "lots", "sites", "storage_cells", "product_transactions", "shipments",
+    "stock_rows", "production_batches", "warehouse_movements", "invoices", "invoice_lines", "materials", "recipes",
+)
+COUNTS = ("rows_read", "accepted_rows", "rejected_rows")
+
+
+def load_all_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every raw table in one run; report rows read, accepted and rejected per table.
+
+    Children are checked against the stored parents.  Copies of a row count as
+    read and, if the row fails, as rejected.  Articles are merged to one current
+    version per product first, and their rejects are such versions.
+    """
+    t = Tables(spark, folder)
+
+    def row(table: str, rows: DataFrame, column: str, n=F.count("*")) -> DataFrame:
+        counts = [(F.coalesce(n, F.lit(0)) if c == column else F.lit(0)).cast("long").alias(c) for c in COUNTS]
+        return rows.agg(*counts).select(F.lit(table).alias("table_name"), *COUNTS)
+
+    rows = []
+    for table in LOAD_ORDER:
+        rejected = F.count("*") if table == "articles" else F.sum(COPIES)
+        rows += [
+            row(table, t.load(table), "accepted_rows"),
+            row(table, t.raw(table), "rows_read"),
+            row(table, t.set_aside(table), "rejected_rows", rejected),
+        ]
+    return reduce(DataFrame.union, rows).groupBy("table_name").agg(*(F.sum(c).alias(c) for c in COUNTS))

@@ -357,8 +357,38 @@ SPECS: dict[str, TableSpec] = {
     ),
 }
 
+# Tables of the two models, which the quality reports cover.
 TABLE_ORDER = tuple(SPECS)
 
+SPECS |= {
+    "materials": TableSpec(
+        name="materials",
+        model="production",
+        columns=(
+            ("material_id", BIGINT),
+            ("material_name", STRING),
+            ("unit_of_measure", STRING),
+            ("current_stock", QTY),
+        ),
+        required=("material_name", "unit_of_measure"),
+        lengths={"material_name": 100, "unit_of_measure": 20},
+    ),
+    "recipes": TableSpec(
+        name="recipes",
+        model="production",
+        columns=(
+            ("recipe_id", BIGINT),
+            ("product_id", BIGINT),
+            ("component_id", BIGINT),
+            ("quantity", QTY),
+            ("unit_of_measure", STRING),
+            ("notes", STRING),
+        ),
+        required=("product_id", "component_id", "quantity", "unit_of_measure"),
+        lengths={"unit_of_measure": 20},
+    ),
+}
+
 
 def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one raw table from ``{folder}/{table}.parquet`` in its declared schema.
