@@ -50,7 +50,7 @@ class _WordIds(dict):
         self.apart = _Apart(vocabulary)
         self.matches = ahocorasick.Automaton()
         for token in vocabulary.ids:
-            self.matches.add_word(token, token)
+            self.matches.add_word(token, (token, len(token)))
         self.matches.make_automaton()
 
     def __missing__(self, word: str) -> bytes:
@@ -65,10 +65,9 @@ class _WordIds(dict):
             return [word]
         last = [""] + [None] * len(word)  # the last token of each prefix
         apart = self.apart
-        for end, token in self.matches.iter(word):
-            before = last[end + 1 - len(token)]
-            if last[end + 1] is None and before is not None and apart[before, token]:
-                last[end + 1] = token
+        for at, (token, size) in self.matches.iter(word):
+            if last[at + 1] is None and (before := last[at + 1 - size]) is not None and apart[before, token]:
+                last[at + 1] = token
         found, at = [], len(word)
         while at:
             found.append(last[at])

@@ -20,6 +20,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 _BLANK_RUN = re.compile(r"\s[ \n]|\0")
 _CUT = re.compile(r"(?<=\S)(?=[ \n])")
 
+_MARKS = ".,;:!?"
+_LETTERS_END = "\u0500"  # every Unicode version has the same letters below
+
 KEPT_PIECES = 500_000  # pieces a worker keeps results for before it starts afresh
 
 
@@ -43,7 +46,7 @@ def byte_letters() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
-_BLANK = byte_letters()[ord(" ")]
+_BYTE_LETTERS = dict(enumerate(byte_letters()))
 
 
 class Vocabulary:
@@ -77,8 +80,11 @@ class Vocabulary:
 
     def pre_tokens(self, piece: str) -> list[str]:
         """The pre-tokens of a piece, one letter per byte."""
-        if piece.isascii() and piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()):
-            return [piece.replace(" ", _BLANK)]  # a plain word is one pre-token
+        word = piece.rstrip(_MARKS)
+        if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()) and max(word) < _LETTERS_END:
+            # A plain word is one pre-token, and so are the marks after it.
+            letters = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            return [letters, piece[len(word) :]] if len(word) < len(piece) else [letters]
         return [p for p, _ in self._splitter.pre_tokenize_str(piece)]
 
     def merged(self, word: str) -> list[str]:
