@@ -17,6 +17,7 @@ from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ SWITCH = 12.0  # cost of a change of language, in nats
 BUCKETS = 1 << 16
 RARE = 0.01  # share of a language's letters below which it doesn't use a script
 _KEPT_WORDS = 150_000
+_WORDS_AT_ONCE = 10_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 # First code point of each stretch of letters and its script.
@@ -47,10 +49,22 @@ def script(word: str) -> str:
     return SCRIPT_RANGES[bisect_right(_STARTS, ord(word[0])) - 1][1]
 
 
+class _Buckets(dict):
+    """Buckets by letter triple, computed on first use."""
+
+    def __missing__(self, triple: str) -> int:
+        if len(self) >= _KEPT_WORDS:
+            self.clear()
+        bucket = self[triple] = zlib.crc32(triple.encode("utf-8", "replace")) % BUCKETS
+        return bucket
+
+
+_buckets = _Buckets()
+
+
 def _triples(word: str) -> list[int]:
-    marked = f"^{word.lower()}$".encode("utf-8", "replace")
-    text = marked.decode("utf-8")
-    return [zlib.crc32(text[i : i + 3].encode()) % BUCKETS for i in range(len(text) - 2)]
+    text = f"^{word.lower()}$"
+    return [_buckets[text[i : i + 3]] for i in range(len(text) - 2)]
 
 
 @dataclass(frozen=True)
@@ -128,25 +142,31 @@ class LanguageSpans:
 
     def __init__(self, model: LanguageModel):
         self.model = model
+        self._log_share = np.ascontiguousarray(model.log_share.T)
+        self._kinds = {kind: i for i, kind in enumerate(model.scripts, 1)}
+        self._barred = np.zeros((len(self._kinds) + 1, len(model.languages)))  # row 0: scripts not seen in training
+        for kind, i in self._kinds.items():
+            self._barred[i] = -1e3
+            self._barred[i, list(model.scripts[kind])] = 0.0
         self._start_afresh()
 
     def _start_afresh(self) -> None:
         self._place: dict[str, int] = {}
         self._scores = np.empty((1024, len(self.model.languages)))
 
-    def _score(self, word: str) -> int:
+    def _score(self, words: tuple[str, ...]) -> None:
+        """Add the scores of words not seen before."""
         n = len(self._place)
-        if n == len(self._scores):
-            self._scores = np.vstack([self._scores, np.empty_like(self._scores)])
-        row = self.model.log_share[:, _triples(word)].sum(axis=1)
-        allowed = self.model.scripts.get(script(word))
-        if allowed:
-            barred = np.ones(len(row), bool)
-            barred[list(allowed)] = False
-            row[barred] -= 1e3
-        self._scores[n] = row
-        self._place[word] = n
-        return n
+        end = n + len(words)
+        if end > len(self._scores):
+            more = np.empty((max(end, 2 * n) - n, self._scores.shape[1]))
+            self._scores = np.vstack([self._scores[:n], more])
+        triples = [_triples(w) for w in words]
+        starts = np.cumsum([0, *map(len, triples[:-1])])
+        by_triple = self._log_share[list(chain.from_iterable(triples))]
+        kinds = [self._kinds.get(script(w), 0) for w in words]
+        self._scores[n:end] = np.add.reduceat(by_triple, starts) + self._barred[kinds]
+        self._place.update(zip(words, range(n, end)))
 
     def label(self, text: str | None) -> tuple[str, float, list[tuple[int, int, str]]]:
         """Language, its share of the letters, and spans as (start, end, language)."""
@@ -156,8 +176,9 @@ class LanguageSpans:
         if not words:
             return "und", 0.0, []
         place = self._place
-        at = [place[w] if w in place else self._score(w) for w in words]
-        path = best_path(self._scores[at])
+        for new in batched(set(words).difference(place), _WORDS_AT_ONCE):
+            self._score(new)
+        path = best_path(self._scores[list(map(place.__getitem__, words))])
         sizes = np.fromiter(map(len, words), float, len(words))
         letters = np.bincount(path, sizes, len(self.model.languages))
         winner = int(letters.argmax())
