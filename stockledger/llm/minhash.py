@@ -3,10 +3,13 @@
 A document's word shingles are hashed once and dealt into bins; the least hash
 of each bin is its signature, and an empty bin borrows from a filled one that
 a fixed random walk finds (Shrivastava, 2017).  Documents that agree on a band
-of bins meet in a bucket.  There, all are paired with the first and the last
-document only, so a bucket of any size yields two candidates a document.
-Candidates are confirmed on the full shingle sets.  Documents with equal sets
-are one node from the start.
+of bins meet in a bucket.  There, all are compared with the first and the last
+document, on the full shingle sets.  In most buckets this links all of them.
+Where groups stay apart, further centres are compared with the rest, four times
+as many each turn, until no two documents of different groups are left that could
+be alike: Jaccard distance obeys the triangle inequality, so the distances to a
+centre rule out most pairs.  Documents with equal sets are one node from the
+start.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockledger.llm.components import components
@@ -118,12 +121,67 @@ def _shingle_column(text: Column, words: int) -> Column:
     return hashes(text)
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of nodes (``node``, ``bands``) that share a bucket with its first or last node."""
+def _meetings(nodes: DataFrame) -> DataFrame:
+    """Nodes (``node``, ``bands``) in buckets with others: ``bucket``, ``node`` and its first and last node in ``centres``."""
     placed = nodes.select("node", F.explode("bands").alias("bucket"))
     ends = placed.groupBy("bucket").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).filter("lo < hi")
-    met = placed.join(ends, "bucket").select("node", F.explode(F.array("lo", "hi")).alias("end"))
-    return met.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).filter("a < b").distinct()
+    return placed.join(ends, "bucket").select("bucket", "node", F.array("lo", "hi").alias("centres"))
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of a node and a centre of its bucket."""
+    ends = met.select("node", F.explode("centres").alias("end"))
+    return ends.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).filter("a < b").distinct()
+
+
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` with the sizes of intersection and union, ``shared`` and ``total``."""
+    left, right = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
+    both = pairs.join(right, "b").join(left, "a").withColumn("shared", F.size(F.array_intersect("set_a", "set_b")))
+    return both.select("a", "b", "shared", (F.size("set_a") + F.size("set_b") - F.col("shared")).alias("total"))
+
+
+def _divided(members: DataFrame) -> DataFrame:
+    """Members of the buckets that hold more than one group."""
+    groups = members.groupBy("bucket").agg(F.min("group").alias("lo"), F.max("group").alias("hi"))
+    return members.join(groups.filter("lo < hi").select("bucket"), "bucket")
+
+
+def _unsettled(met: DataFrame, compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Members of ``met`` that may be like a member of another group they were not compared with.
+
+    Centres were compared with their whole bucket.  A member of a centre's group
+    is settled if all members of other groups are farther from the centre than
+    itself by more than the distance that links.
+    """
+    label = groups.select("node", F.col("component").alias("group"))
+    rest = met.filter(~F.array_contains("centres", F.col("node"))).distinct().join(label, "node", "left")
+    rest = stored(_divided(rest.withColumn("group", F.coalesce("group", "node"))))
+    ends = rest.select("bucket", "node", "group", F.explode("centres").alias("centre"))
+    ends = ends.join(label.toDF("centre", "home"), "centre", "left").withColumn("own", F.col("group") == F.coalesce("home", "centre"))
+    ends = ends.withColumn("a", F.least("node", "centre")).withColumn("b", F.greatest("node", "centre"))
+    distance = compared.select("a", "b", (1 - F.col("shared") / F.col("total")).alias("distance"))
+    away = ends.join(distance, ["a", "b"])
+    others = away.filter("not own").groupBy("bucket", "centre").agg(F.min("distance").alias("nearest"))
+    own = away.filter("own").groupBy("bucket", "centre", "node").agg(F.max("distance").alias("distance"))
+    beyond = F.col("nearest") - F.col("distance") > 1 - percent / 100 + 1e-9
+    settled = own.join(others, ["bucket", "centre"], "left").filter(F.col("nearest").isNull() | beyond)
+    left = rest.join(settled.select("bucket", "node").distinct(), ["bucket", "node"], "left_anti")
+    return _divided(left.select("bucket", "node", "group"))
+
+
+def _with_centres(members: DataFrame, n: int) -> DataFrame:
+    """``members`` with up to ``n`` nodes of their bucket in ``centres``, from the smallest groups there.
+
+    The largest group gives none: once all others were compared with it, the bucket is done.
+    """
+    sizes = members.groupBy("bucket", "group").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("size", "group")).alias("largest"))
+    small = sizes.join(largest, "bucket").filter(F.col("group") != F.col("largest.group")).drop("largest")
+    order = Window.partitionBy("bucket").orderBy("size", F.xxhash64("node"), "node")
+    first = members.join(small, ["bucket", "group"]).withColumn("place", F.row_number().over(order)).filter(F.col("place") <= n)
+    centres = first.groupBy("bucket").agg(F.collect_list("node").alias("centres"))
+    return members.join(centres, "bucket").select("bucket", "node", "centres")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -140,17 +198,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     linkable = sketched.filter("doc_id is not null and digest is not null")
     first = linkable.groupBy("digest").agg(F.min("doc_id").alias("node"))
     copies = linkable.join(first, "digest").select("doc_id", "node", "bands")
-    pairs = stored(candidate_pairs(copies.filter("doc_id = node").select("node", "bands")))
+    met = stored(_meetings(copies.filter("doc_id = node").select("node", "bands")))
+    pairs = stored(_pairs(met))
     asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = docs.select("doc_id", "text").join(asked, "doc_id").select(
         "doc_id", _shingle_column(F.col("text"), words).alias("set")
     )
     sets = stored(sets)
-    left, right = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
-    both = pairs.join(right, "b").join(left, "a").withColumn("shared", F.size(F.array_intersect("set_a", "set_b")))
-    union = F.size("set_a") + F.size("set_b") - F.col("shared")
-    links = both.filter(F.col("shared") * 100 >= union * percent).select("a", "b")
-    found = components(links.union(copies.filter("doc_id > node").select("node", "doc_id")))
+    compared = stored(_compared(pairs, sets))
+    alike = F.col("shared") * 100 >= F.col("total") * percent
+    found = components(compared.filter(alike).select("a", "b").union(copies.filter("doc_id > node").select("node", "doc_id")))
+    centres = 2
+    while not (members := stored(_unsettled(met, compared, found, percent))).isEmpty():
+        centres *= 4
+        met = stored(_with_centres(members, centres))
+        new = stored(_compared(_pairs(met).join(compared, ["a", "b"], "left_anti"), sets))
+        compared = compared.union(new)
+        found = components(found.union(new.filter(alike).select("a", "b")))
     component = F.coalesce("component", "doc_id")
     return sketched.join(found, sketched["doc_id"] == found["node"], "left").select(
         "doc_id",

@@ -70,6 +70,24 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(got[i].kept == (root[i] == i) and got[i].n_shingles == len(sets[i]) for i in got)
 
 
+def test_near_duplicates_among_many_families_of_one_template(spark):
+    rng = random.Random(6)
+    families = 60
+
+    def changed(text: list[str], n: int) -> list[str]:
+        copy = list(text)
+        for at in rng.sample(range(len(text)), n):
+            copy[at] = words(rng, 1)[0]
+        return copy
+
+    template = words(rng, 400)
+    bases = [changed(template, 5) for _ in range(families)]
+    texts = [changed(base, 10) for base in bases * 2]  # 82 % alike within a family, about 74 % otherwise
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in minhash.near_duplicates(df, words=2).collect()}
+    assert got == {i: i % families for i in range(len(texts))}
+
+
 def test_near_duplicates_of_no_rows(spark):
     assert minhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
