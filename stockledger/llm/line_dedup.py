@@ -1,19 +1,18 @@
-"""Removal of passages of several lines that repeat across a corpus.
-
-A line ends at a line break or at the end of a sentence.  A rolling hash over
-the last two lines decides where a chunk of lines ends, so a passage is cut
-alike wherever it stands in a text.  Chunks whose hash occurs before, in a
-document with a smaller id or further up, are candidates; neighbouring ones
-form a run, and runs of two lines and ``min_chars`` letters or more are
-removed where their bytes equal those of the first occurrence.  Everything is
-built from Spark's own functions.
+"""Removal of passages that repeat across a corpus.
+
+A line ends at a line break or at the end of a sentence.  From every line, the
+shortest stretch of lines with ``min_chars`` letters is taken, forwards and
+backwards; together these stretches cover every passage of that length to both
+ends, wherever it stands in a text.  A stretch whose hash occurs before, in a
+document with a smaller id or further up, is removed where its bytes equal
+those of the first occurrence.  Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.llm.storage import stored, table
@@ -37,36 +36,55 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _chunk_structs(bare: Column) -> Column:
-    """Chunks of an array of lines: place, first line (from 0), lines, letters and hash."""
+def _reach(lengths: Column, i: Column, step: int, min_chars: int) -> Column:
+    """How many filled lines from ``i`` on, in the direction of ``step``, hold ``min_chars`` letters; NULL if all do not."""
+    one = F.get(lengths, i)
+    two = one + F.get(lengths, i + step)
+    three = two + F.get(lengths, i + 2 * step)
+    begin = i if step > 0 else F.greatest(i - min_chars + 1, F.lit(0))
+    ahead = F.slice(lengths, begin + 1, F.lit(min_chars) if step > 0 else i - begin + 1)
+    add = lambda s, n: F.when(s["chars"] >= min_chars, s).otherwise(
+        F.struct((s["chars"] + n).alias("chars"), (s["lines"] + 1).alias("lines"))
+    )
+    start = F.struct(F.lit(0).alias("chars"), F.lit(0).alias("lines"))
+    many = F.aggregate(
+        ahead if step > 0 else F.reverse(ahead), start, add, lambda s: F.when(s["chars"] >= min_chars, s["lines"])
+    )
+    return F.when(one >= min_chars, 1).when(two >= min_chars, 2).when(three >= min_chars, 3).otherwise(many)
+
+
+def _stretch_structs(bare: Column, min_chars: int) -> Column:
+    """Shortest stretches of an array of lines with ``min_chars`` letters: first line (from 0), lines and hash."""
+    line = lambda text, i: F.struct(i.alias("at"), F.length(text).alias("chars"))
+    span = lambda start, n: F.struct(start.alias("start"), n.alias("n"))
 
-    def chunks(hashes: Column) -> Column:
-        last = F.size(hashes) - 1
-        ends_here = lambda i: (i == last) | (
-            F.pmod(F.xxhash64(F.get(hashes, i - 1), F.get(hashes, i)), F.lit(4)) != 0
-        )
-        return _bound(F.filter(F.sequence(F.lit(0), last), ends_here), lambda ends: F.transform(ends, chunk(hashes, ends)))
+    def stretches(filled: Column, hashes: Column) -> Column:
+        lengths = filled["chars"]
 
-    def chunk(hashes: Column, ends: Column) -> Callable[[Column, Column], Column]:
-        def fields(end: Column, place: Column) -> Column:
-            start = F.coalesce(F.get(ends, place - 1) + 1, F.lit(0))
-            lines = end - start + 1
+        def both(ahead: Column) -> Column:
+            forwards = F.transform(ahead, lambda n, i: span(i, n))
+            back = F.transform(lengths, lambda _, i: _bound(_reach(lengths, i, -1, min_chars), lambda n: span(i - n + 1, n)))
+            new = F.filter(back, lambda s: ~F.get(ahead, s["start"]).eqNullSafe(s["n"]))
+            return F.filter(F.concat(forwards, new), lambda s: s["n"].isNotNull())
+
+        def hashed(s: Column) -> Column:
+            start = F.get(filled, s["start"])["at"]
+            lines = F.get(filled, s["start"] + s["n"] - 1)["at"] - start + 1
             return F.struct(
-                place.alias("ord"),
-                start.alias("start"),
-                lines.alias("lines"),
-                F.length(F.array_join(F.slice(bare, start + 1, lines), "")).alias("chars"),
-                F.xxhash64(F.slice(hashes, start + 1, lines)).alias("hash"),
+                start.alias("start"), lines.alias("lines"), F.xxhash64(F.slice(hashes, start + 1, lines)).alias("hash")
             )
 
-        return fields
+        ahead = F.transform(lengths, lambda _, i: _reach(lengths, i, 1, min_chars))
+        return F.transform(_bound(ahead, both), hashed)
 
-    return _bound(F.transform(bare, lambda line: F.xxhash64(line)), chunks)
+    filled = F.filter(F.transform(bare, line), lambda x: x["chars"] > 0)
+    hashes = F.transform(bare, lambda text: F.xxhash64(text))
+    return _bound(F.struct(filled.alias("filled"), hashes.alias("hashes")), lambda x: stretches(x["filled"], x["hashes"]))
 
 
-def _chunks(docs: DataFrame) -> DataFrame:
-    """Chunks of every text: ``doc_id``, ``ord``, ``start``, ``lines``, ``chars``, ``hash``."""
-    found = _bound(F.transform(_lines(F.col("text")), _bare), _chunk_structs)
+def _stretches(docs: DataFrame, min_chars: int) -> DataFrame:
+    """Stretches of every text: ``doc_id``, ``start``, ``lines``, ``hash``."""
+    found = _bound(F.transform(_lines(F.col("text")), _bare), lambda bare: _stretch_structs(bare, min_chars))
     return docs.select("doc_id", F.inline(found))
 
 
@@ -77,38 +95,32 @@ def _slice_text(lines: Column, start: Column, n: Column) -> Column:
 def _without(lines: Column, cuts: Column) -> Column:
     """The text of ``lines`` without those of ``cuts``, which are in order, and how many went."""
 
-    def join(gaps: Column) -> Column:
+    def kept(gaps: Column) -> Column:
         def gap(cut: Column, i: Column) -> Column:
             before = F.get(gaps, i - 1)
             begin = F.coalesce(before["start"] + before["lines"], F.lit(0))
-            return F.array_join(F.slice(lines, begin + 1, F.greatest(cut["start"] - begin, F.lit(0))), "")
+            return F.slice(lines, begin + 1, F.greatest(cut["start"] - begin, F.lit(0)))
+
+        return F.flatten(F.transform(gaps, gap))
 
-        return F.struct(
-            F.array_join(F.transform(gaps, gap), "").alias("text"),
-            F.aggregate(gaps, F.lit(0), lambda n, cut: n + cut["lines"]).alias("removed"),
-        )
+    def joined(left: Column) -> Column:
+        return F.struct(F.array_join(left, "").alias("text"), (F.size(lines) - F.size(left)).alias("removed"))
 
     equal = F.filter(cuts, lambda c: _slice_text(lines, c["start"], c["lines"]) == c["bytes"])
     end = F.struct(F.size(lines).alias("start"), F.lit(0).alias("lines"))
     found = F.transform(equal, lambda c: F.struct(c["start"].alias("start"), c["lines"].alias("lines")))
-    return _bound(F.concat(found, F.array(end)), join)
+    return _bound(_bound(F.concat(found, F.array(end)), kept), joined)
 
 
-def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Chunks in runs that occur before: ``doc_id``, ``start``, ``lines``, ``hash``, ``first_doc``, ``first_start``."""
-    chunks = stored(_chunks(docs.filter("doc_id is not null and text is not null")).filter("chars > 0"))
+def repeated_stretches(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """Stretches that occur before: ``doc_id``, ``start``, ``lines``, ``hash``, ``first_doc``, ``first_start``."""
+    found = stored(_stretches(docs.filter("doc_id is not null and text is not null"), max(1, min_chars)))
     key = F.col("doc_id").cast("decimal(38,0)") * F.lit(_WIDTH) + F.col("start")
-    keyed = chunks.withColumn("key", key.cast("decimal(38,0)"))
+    keyed = found.withColumn("key", key.cast("decimal(38,0)"))
     first = keyed.groupBy("hash").agg(F.min("key").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    again = keyed.join(first, "hash").filter("key > first")
-    in_doc = Window.partitionBy("doc_id").orderBy("ord")
-    runs = again.withColumn("run", F.col("ord") - F.dense_rank().over(in_doc))
-    run = Window.partitionBy("doc_id", "run")
-    long_enough = runs.select("*", F.sum("lines").over(run).alias("_l"), F.sum("chars").over(run).alias("_c")).filter(
-        (F.col("_l") >= 2) & (F.col("_c") >= min_chars)
-    )
+    again = keyed.join(first, "hash").filter("key >= first + lines")
     first_start = F.pmod("first", F.lit(_WIDTH).cast("decimal(38,0)"))
-    return long_enough.select(
+    return again.select(
         "doc_id",
         "start",
         "lines",
@@ -125,8 +137,8 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
     ``doc_id``, come back unchanged.  Rows that share a ``doc_id`` count as one
     document: equal ones all keep their text.
     """
-    runs = stored(repeated_runs(docs, min_chars))
-    wanted = runs.select("hash", "first_doc", "first_start", "lines").distinct()
+    repeated = stored(repeated_stretches(docs, min_chars))
+    wanted = repeated.select("hash", "first_doc", "first_start", "lines").distinct()
     wanted = wanted.groupBy(F.col("first_doc").alias("doc_id")).agg(
         F.collect_list(F.struct("hash", "first_start", "lines")).alias("wanted")
     )
@@ -135,7 +147,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
         lambda w: F.struct(w["hash"].alias("hash"), _slice_text(lines, w["first_start"], w["lines"]).alias("bytes")),
     )
     firsts = docs.select("doc_id", "text").join(wanted, "doc_id").select(F.inline(_bound(_lines(F.col("text")), slices)))
-    cuts = runs.join(firsts.distinct(), "hash").groupBy(F.col("doc_id").alias("_id")).agg(
+    cuts = repeated.join(firsts.distinct(), "hash").groupBy(F.col("doc_id").alias("_id")).agg(
         F.array_sort(F.collect_set(F.struct("start", "lines", "bytes"))).alias("_cuts")
     )
     cut = _bound(_lines(docs["text"]), lambda lines: _without(lines, F.col("_cuts")))

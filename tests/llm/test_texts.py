@@ -110,6 +110,18 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
         assert got[i].text == texts[i] and got[i].removed_lines == 0 and got[i].start == i
 
 
+def test_short_passages_go_to_their_ends(spark):
+    rng = random.Random(10)
+    sentence = lambda n: " ".join(words(rng, n)).capitalize() + ". "
+    cases = []
+    for lengths in [(60,), (10, 11), (12, 3, 12), (3, 20, 2), (2,) * 12] * 4:
+        passage = "".join(map(sentence, lengths))
+        cases += [(sentence(9), passage, sentence(9)) for _ in range(4)]
+    df = spark.createDataFrame([(i, "".join(c)) for i, c in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(df).collect()}
+    assert got == {i: a + p * (i % 4 == 0) + b for i, (a, p, b) in enumerate(cases)}
+
+
 def test_line_dedup_leaves_equal_ids_and_no_rows_alone(spark):
     text = "One two three four five six seven. " * 3 + "Eight nine ten eleven twelve thirteen fourteen. "
     df = spark.createDataFrame([(1, text), (1, text), (None, text)], "doc_id long, text string")
