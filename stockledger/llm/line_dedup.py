@@ -5,7 +5,8 @@ shortest stretch of lines with ``min_chars`` letters is taken, forwards and
 backwards; together these stretches cover every passage of that length to both
 ends, wherever it stands in a text.  A stretch whose hash occurs before, in a
 document with a smaller id or further up, is removed where its bytes equal
-those of the first occurrence.  Everything is built from Spark's own functions.
+those of the first occurrence, and blank lines between two removed stretches go
+with them.  Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -58,9 +59,7 @@ def _stretch_structs(bare: Column, min_chars: int) -> Column:
     line = lambda text, i: F.struct(i.alias("at"), F.length(text).alias("chars"))
     span = lambda start, n: F.struct(start.alias("start"), n.alias("n"))
 
-    def stretches(filled: Column, hashes: Column) -> Column:
-        lengths = filled["chars"]
-
+    def stretches(places: Column, lengths: Column, hashes: Column) -> Column:
         def both(ahead: Column) -> Column:
             forwards = F.transform(ahead, lambda n, i: span(i, n))
             back = F.transform(lengths, lambda _, i: _bound(_reach(lengths, i, -1, min_chars), lambda n: span(i - n + 1, n)))
@@ -68,8 +67,8 @@ def _stretch_structs(bare: Column, min_chars: int) -> Column:
             return F.filter(F.concat(forwards, new), lambda s: s["n"].isNotNull())
 
         def hashed(s: Column) -> Column:
-            start = F.get(filled, s["start"])["at"]
-            lines = F.get(filled, s["start"] + s["n"] - 1)["at"] - start + 1
+            start = F.get(places, s["start"])
+            lines = F.get(places, s["start"] + s["n"] - 1) - start + 1
             return F.struct(
                 start.alias("start"), lines.alias("lines"), F.xxhash64(F.slice(hashes, start + 1, lines)).alias("hash")
             )
@@ -79,7 +78,8 @@ def _stretch_structs(bare: Column, min_chars: int) -> Column:
 
     filled = F.filter(F.transform(bare, line), lambda x: x["chars"] > 0)
     hashes = F.transform(bare, lambda text: F.xxhash64(text))
-    return _bound(F.struct(filled.alias("filled"), hashes.alias("hashes")), lambda x: stretches(x["filled"], x["hashes"]))
+    arrays = lambda x: F.struct(x["at"].alias("places"), x["chars"].alias("lengths"), hashes.alias("hashes"))
+    return _bound(_bound(filled, arrays), lambda x: stretches(x["places"], x["lengths"], x["hashes"]))
 
 
 def _stretches(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -99,7 +99,9 @@ def _without(lines: Column, cuts: Column) -> Column:
         def gap(cut: Column, i: Column) -> Column:
             before = F.get(gaps, i - 1)
             begin = F.coalesce(before["start"] + before["lines"], F.lit(0))
-            return F.slice(lines, begin + 1, F.greatest(cut["start"] - begin, F.lit(0)))
+            between = F.slice(lines, begin + 1, F.greatest(cut["start"] - begin, F.lit(0)))
+            blank = (i > 0) & (cut["lines"] > 0) & (_bare(F.array_join(between, "")) == "")
+            return F.when(~blank, between).otherwise(F.slice(lines, 1, 0))
 
         return F.flatten(F.transform(gaps, gap))
 

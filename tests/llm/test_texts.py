@@ -122,6 +122,16 @@ def test_short_passages_go_to_their_ends(spark):
     assert got == {i: a + p * (i % 4 == 0) + b for i, (a, p, b) in enumerate(cases)}
 
 
+def test_passages_of_paragraphs_go_with_the_blank_lines_between(spark):
+    rng = random.Random(11)
+    paragraph = lambda n: " ".join(words(rng, n)) + "\n\n"
+    passage = "".join(map(paragraph, (20, 25, 6, 30, 7, 8, 22, 40)))
+    ends = [(paragraph(9), paragraph(9)) for _ in range(6)]
+    df = spark.createDataFrame([(i, a + passage + b) for i, (a, b) in enumerate(ends)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(df).collect()}
+    assert got == {i: a + (passage if i == 0 else "\n") + b for i, (a, b) in enumerate(ends)}
+
+
 def test_line_dedup_leaves_equal_ids_and_no_rows_alone(spark):
     text = "One two three four five six seven. " * 3 + "Eight nine ten eleven twelve thirteen fourteen. "
     df = spark.createDataFrame([(1, text), (1, text), (None, text)], "doc_id long, text string")
