@@ -10,7 +10,6 @@ do not touch are too unlike to be worth comparing.
 
 from __future__ import annotations
 
-import base64
 import hashlib
 import math
 import re
@@ -40,7 +39,7 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 
 def signatures(text: str) -> np.ndarray:
-    """Sorted distinct 32-bit hashes of the chains in ``text``; none for an empty text.
+    """Sorted distinct 24-bit hashes of the chains in ``text``; none for an empty text.
 
     The start of a text counts as a common word, so short texts have a chain
     too.  A chain at the end may be shorter.  A text without content words is
@@ -56,7 +55,8 @@ def signatures(text: str) -> np.ndarray:
         else:
             content.append(word)
     chains = {" ".join(content[i : i + CHAIN]) for i in set(anchors) if i < len(content)} or {text}
-    return np.unique(np.fromiter((xxhash.xxh32_intdigest(c.encode("utf-8", "surrogatepass")) for c in chains), np.uint32, len(chains)))
+    hashes = (xxhash.xxh32_intdigest(c.encode("utf-8", "surrogatepass")) >> 8 for c in chains)
+    return np.unique(np.fromiter(hashes, np.uint32, len(chains)))
 
 
 def length_class(size: int, least: float = LEAST) -> int:
@@ -75,9 +75,9 @@ def likeness(a: np.ndarray, b: np.ndarray, least: float = LEAST) -> float:
     return found if found >= least else 0.0
 
 
-def as_text(found: np.ndarray) -> str:
-    """A fingerprint in letters: the whole set, four bytes a chain, in base 64."""
-    return base64.b64encode(found.astype(">u4").tobytes()).decode()
+def packed(found: np.ndarray) -> bytes:
+    """A fingerprint in bytes: the whole set, three bytes a chain."""
+    return found.astype(">u4").view(np.uint8).reshape(-1, 4)[:, 1:].tobytes()
 
 
 def spliced(text: str, following: str) -> str:
@@ -93,8 +93,8 @@ def _compared(doc_id: int | None, text: str, own: np.ndarray, following: str, ne
         "doc_id": doc_id,
         "n_chars": len(text),
         "edited_sha256": hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(),
-        "fingerprint": as_text(own),
-        "edited_fingerprint": as_text(changed),
+        "fingerprint": packed(own),
+        "edited_fingerprint": packed(changed),
         "near_edited": likeness(own, changed),
         "near_next": likeness(own, next_own),
     }
@@ -105,14 +105,14 @@ _RESULT = pa.schema(
         ("doc_id", pa.int64()),
         ("n_chars", pa.int64()),
         ("edited_sha256", pa.string()),
-        ("fingerprint", pa.string()),
-        ("edited_fingerprint", pa.string()),
+        ("fingerprint", pa.binary()),
+        ("edited_fingerprint", pa.binary()),
         ("near_edited", pa.float64()),
         ("near_next", pa.float64()),
     ]
 )
 _STREAMED = pa.schema([*_RESULT, ("part", pa.int32()), ("first_text", pa.string()), ("last_text", pa.string())])
-_DDL = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+_DDL = "doc_id long, n_chars long, edited_sha256 string, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +149,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
 
     Texts are in ascending order of ``doc_id`` (NULL first; rows that share an id
     by a hash of their text), and the first follows the last.  The copy's second half is the start of
-    the next text.  Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
+    the next text.  A fingerprint lists its chains in base 64, four letters each.  Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
     ``edited_fingerprint``, ``near_edited`` and ``near_next``, one row per input row.  A
     NULL text counts as empty.
     """
@@ -162,7 +162,8 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     parts = sorted(r.part for r in first.select("part").collect())
     after = docs.sparkSession.createDataFrame(list(zip(parts, parts[1:] + parts[:1])), "part int, next int")
     edges = last.select("doc_id", "last_text", "part").join(after, "part").join(first.select(F.col("part").alias("next"), "first_text"), "next")
-    return found.filter("part is null").select(_RESULT.names).union(edges.mapInArrow(_across, _DDL))
+    rows = found.filter("part is null").select(_RESULT.names).union(edges.mapInArrow(_across, _DDL))
+    return rows.withColumns({c: F.base64(c) for c in ("fingerprint", "edited_fingerprint")})
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
