@@ -1,32 +1,37 @@
 """Near-duplicate documents by MinHash with one permutation.
 
 A document's word shingles are hashed once and dealt into bins; the least hash
-of each bin is its signature, and an empty bin borrows from a filled one that
-a fixed random walk finds (Shrivastava, 2017).  Documents that agree on a band
-of bins meet in a bucket.  There, all are compared with the first and the last
-document, on the full shingle sets.  In most buckets this links all of them.
-Where groups stay apart, further centres are compared with the rest, four times
-as many each turn, until no two documents of different groups are left that could
-be alike: Jaccard distance obeys the triangle inequality, so the distances to a
-centre rule out most pairs.  Documents with equal sets are one node from the
-start.
+of each bin is its signature, and an empty bin borrows from a filled one
+(Shrivastava, 2017).  Documents that agree on a band of bins meet in a bucket.
+There, each is compared with the centre of the bucket, on the full shingle
+sets: the member that meets most others in all its buckets, which is the
+original that the rest were copied from, where there is one.
+
+Some buckets then still hold several groups: texts a little too different, or
+families made from one template.  Their members meet again in passes over
+fresh, stricter bands, and each is compared with two members of its bucket at
+most.  The passes end when one joins no more groups.  So the number of
+comparisons grows with the number of documents, never with the square of a
+group.  Documents with equal sets are one node from the start.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.llm.components import components
 from stockledger.llm.storage import keep_batches_small, stored, table
 
 BANDS, ROWS = 24, 6  # a pair at similarity 0.8 misses every band once in 1,500 cases
-SALTS = 8  # hashes per shingle, so that short texts fill the bins too
+FRESH_BANDS, FRESH_ROWS = 96, 12  # of later passes: they part texts 75 % alike and find a link at 0.8 most of the time
 _KEPT_WORDS = 200_000
 
 
@@ -65,29 +70,31 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     return np.unique(rolled)
 
 
-_SALT = _mix(np.arange(1, SALTS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))[:, None]
+@lru_cache(maxsize=4)
+def _lenders(bins: int) -> np.ndarray:
+    """For every bin, the order in which it borrows from the others: the least number first."""
+    return _mix(np.arange(1, bins * bins + 1, dtype=np.uint64)).reshape(bins, bins)
 
 
-def signature(hashes: np.ndarray, bins: int = BANDS * ROWS) -> np.ndarray:
+def signature(hashes: np.ndarray, bins: int, seed: int = 0) -> np.ndarray:
     """The least hash of each bin; ``hashes`` must not be empty."""
-    salted = _mix(hashes[None, :] ^ _SALT).ravel()
-    bin_of = (salted % np.uint64(bins)).astype(np.int64)
+    dealt = _mix(hashes ^ _mix(np.array([seed + 1], np.uint64)))
+    bin_of = (dealt % np.uint64(bins)).astype(np.int64)
     least = np.full(bins, np.iinfo(np.uint64).max, np.uint64)
-    np.minimum.at(least, bin_of, salted)
-    filled = np.zeros(bins, bool)
-    filled[bin_of] = True
-    source, step = np.arange(bins), 0
-    while (empty := np.flatnonzero(~filled[source])).size:
-        step += 1
-        source[empty] = (_mix(empty.astype(np.uint64) * np.uint64(1 << 20) + np.uint64(step)) % np.uint64(bins)).astype(int)
-    return least[source]
-
-
-def _band_keys(hashes: np.ndarray) -> np.ndarray:
-    rows = signature(hashes).reshape(BANDS, ROWS)
-    key = np.arange(BANDS, dtype=np.uint64)
-    for i in range(ROWS):
-        key = _mix(key * np.uint64(0x9E3779B97F4A7C15) + rows[:, i])
+    np.minimum.at(least, bin_of, dealt)
+    filled = np.bincount(bin_of, minlength=bins) > 0
+    if not filled.all():
+        empty, full = np.flatnonzero(~filled), np.flatnonzero(filled)
+        least[empty] = least[full[_lenders(bins)[np.ix_(empty, full)].argmin(axis=1)]]
+    return least
+
+
+def band_keys(hashes: np.ndarray, bands: int = BANDS, rows: int = ROWS, seed: int = 0) -> np.ndarray:
+    """The bucket of each band."""
+    values = signature(hashes, bands * rows, seed).reshape(bands, rows)
+    key = np.arange(bands, dtype=np.uint64)
+    for i in range(rows):
+        key = _mix(key * np.uint64(0x9E3779B97F4A7C15) + values[:, i])
     return key.view(np.int64)
 
 
@@ -104,7 +111,7 @@ def _sketch(text: Column, words: int) -> Column:
             for t in texts:
                 s = shingles(t.as_py(), words)
                 digest = xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None
-                rows.append({"n": len(s), "digest": digest, "bands": _band_keys(s) if len(s) else None})
+                rows.append({"n": len(s), "digest": digest, "bands": band_keys(s) if len(s) else None})
             yield pa.array(rows, kind)
 
     return sketches(text)
@@ -121,67 +128,60 @@ def _shingle_column(text: Column, words: int) -> Column:
     return hashes(text)
 
 
+def _fresh_bands(shingle_set: Column, seed: int) -> Column:
+    keep_batches_small()
+
+    @F.arrow_udf("array<long>")
+    def bands(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for sets in batches:
+            found = [band_keys(s.values.to_numpy().view(np.uint64), FRESH_BANDS, FRESH_ROWS, seed) for s in sets]
+            yield pa.array(found, pa.list_(pa.int64()))
+
+    return bands(shingle_set)
+
+
 def _meetings(nodes: DataFrame) -> DataFrame:
-    """Nodes (``node``, ``bands``) in buckets with others: ``bucket``, ``node`` and its first and last node in ``centres``."""
+    """Nodes (``node``, ``bands``) in buckets with others: ``bucket``, ``node`` and the bucket's ``size``."""
     placed = nodes.select("node", F.explode("bands").alias("bucket"))
-    ends = placed.groupBy("bucket").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).filter("lo < hi")
-    return placed.join(ends, "bucket").select("bucket", "node", F.array("lo", "hi").alias("centres"))
+    sizes = placed.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+    return placed.join(sizes, "bucket")
 
 
-def _pairs(met: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of a node and a centre of its bucket."""
-    ends = met.select("node", F.explode("centres").alias("end"))
-    return ends.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).filter("a < b").distinct()
+def _stars(met: DataFrame) -> DataFrame:
+    """Every member of a bucket with its ``centre``, the one that meets most others, and one ``other`` drawn by hash."""
+    company = met.groupBy("node").agg(F.sum("size").alias("company"))
+    centres = met.join(company, "node").groupBy("bucket").agg(
+        F.max_by("node", F.struct("company", -F.col("node"))).alias("centre"),
+        F.min_by("node", F.struct(F.xxhash64("bucket", "node"), "node")).alias("other"),
+    )
+    return met.select("bucket", "node").join(centres, "bucket")
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` with the sizes of intersection and union, ``shared`` and ``total``."""
-    left, right = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
-    both = pairs.join(right, "b").join(left, "a").withColumn("shared", F.size(F.array_intersect("set_a", "set_b")))
-    return both.select("a", "b", "shared", (F.size("set_a") + F.size("set_b") - F.col("shared")).alias("total"))
+def _pairs(stars: DataFrame, *ends: str) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of a member and one of its bucket's ``ends``."""
+    pairs = stars.select("node", F.explode(F.array(*ends)).alias("end"))
+    return pairs.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).filter("a < b").distinct()
 
 
-def _divided(members: DataFrame) -> DataFrame:
-    """Members of the buckets that hold more than one group."""
-    groups = members.groupBy("bucket").agg(F.min("group").alias("lo"), F.max("group").alias("hi"))
-    return members.join(groups.filter("lo < hi").select("bucket"), "bucket")
+def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` whose full sets share ``percent`` % of their union."""
+    left, right = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
+    both = pairs.join(right, "b").join(left, "a")
+    both = both.select("a", "b", F.size("set_a") + F.size("set_b"), F.size(F.array_intersect("set_a", "set_b")))
+    return both.toDF("a", "b", "sizes", "shared").filter(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * percent).select("a", "b")
 
 
-def _unsettled(met: DataFrame, compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Members of ``met`` that may be like a member of another group they were not compared with.
+def _grouped(nodes: DataFrame, groups: DataFrame, name: str) -> DataFrame:
+    """``nodes`` with the group of the node in column ``name``, in a column ``name``_group."""
+    label = groups.toDF(name, "_group")
+    return nodes.join(label, name, "left").withColumn(f"{name}_group", F.coalesce("_group", name)).drop("_group")
 
-    Centres were compared with their whole bucket.  A member of a centre's group
-    is settled if all members of other groups are farther from the centre than
-    itself by more than the distance that links.
-    """
-    label = groups.select("node", F.col("component").alias("group"))
-    rest = met.filter(~F.array_contains("centres", F.col("node"))).distinct().join(label, "node", "left")
-    rest = stored(_divided(rest.withColumn("group", F.coalesce("group", "node"))))
-    ends = rest.select("bucket", "node", "group", F.explode("centres").alias("centre"))
-    ends = ends.join(label.toDF("centre", "home"), "centre", "left").withColumn("own", F.col("group") == F.coalesce("home", "centre"))
-    ends = ends.withColumn("a", F.least("node", "centre")).withColumn("b", F.greatest("node", "centre"))
-    distance = compared.select("a", "b", (1 - F.col("shared") / F.col("total")).alias("distance"))
-    away = ends.join(distance, ["a", "b"])
-    others = away.filter("not own").groupBy("bucket", "centre").agg(F.min("distance").alias("nearest"))
-    own = away.filter("own").groupBy("bucket", "centre", "node").agg(F.max("distance").alias("distance"))
-    beyond = F.col("nearest") - F.col("distance") > 1 - percent / 100 + 1e-9
-    settled = own.join(others, ["bucket", "centre"], "left").filter(F.col("nearest").isNull() | beyond)
-    left = rest.join(settled.select("bucket", "node").distinct(), ["bucket", "node"], "left_anti")
-    return _divided(left.select("bucket", "node", "group"))
-
-
-def _with_centres(members: DataFrame, n: int) -> DataFrame:
-    """``members`` with up to ``n`` nodes of their bucket in ``centres``, from the smallest groups there.
-
-    The largest group gives none: once all others were compared with it, the bucket is done.
-    """
-    sizes = members.groupBy("bucket", "group").agg(F.count("*").alias("size"))
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("size", "group")).alias("largest"))
-    small = sizes.join(largest, "bucket").filter(F.col("group") != F.col("largest.group")).drop("largest")
-    order = Window.partitionBy("bucket").orderBy("size", F.xxhash64("node"), "node")
-    first = members.join(small, ["bucket", "group"]).withColumn("place", F.row_number().over(order)).filter(F.col("place") <= n)
-    centres = first.groupBy("bucket").agg(F.collect_list("node").alias("centres"))
-    return members.join(centres, "bucket").select("bucket", "node", "centres")
+
+def _divided(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """Nodes in buckets that hold more than one group."""
+    members = _grouped(met.select("bucket", "node"), groups, "node")
+    several = members.groupBy("bucket").agg(F.min("node_group").alias("lo"), F.max("node_group").alias("hi")).filter("lo < hi")
+    return members.join(several.select("bucket"), "bucket", "left_semi").select("node").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -196,25 +196,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         docs.select("doc_id", _sketch(F.col("text"), words).alias("s")).select("doc_id", "s.n", "s.digest", "s.bands")
     )
     linkable = sketched.filter("doc_id is not null and digest is not null")
-    first = linkable.groupBy("digest").agg(F.min("doc_id").alias("node"))
-    copies = linkable.join(first, "digest").select("doc_id", "node", "bands")
-    met = stored(_meetings(copies.filter("doc_id = node").select("node", "bands")))
-    pairs = stored(_pairs(met))
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.select("doc_id", "text").join(asked, "doc_id").select(
-        "doc_id", _shingle_column(F.col("text"), words).alias("set")
-    )
-    sets = stored(sets)
-    compared = stored(_compared(pairs, sets))
-    alike = F.col("shared") * 100 >= F.col("total") * percent
-    found = components(compared.filter(alike).select("a", "b").union(copies.filter("doc_id > node").select("node", "doc_id")))
-    centres = 2
-    while not (members := stored(_unsettled(met, compared, found, percent))).isEmpty():
-        centres *= 4
-        met = stored(_with_centres(members, centres))
-        new = stored(_compared(_pairs(met).join(compared, ["a", "b"], "left_anti"), sets))
-        compared = compared.union(new)
-        found = components(found.union(new.filter(alike).select("a", "b")))
+    first = stored(linkable.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
+    copies = linkable.select("doc_id", "digest").join(first.select("digest", "node"), "digest").filter("doc_id > node")
+    met = stored(_meetings(first))
+    compared = stored(_pairs(_stars(met), "centre"))
+    asked = stored(compared.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    texts = docs.select("doc_id", "text").join(asked, "doc_id")
+    sets = stored(texts.select("doc_id", _shingle_column(F.col("text"), words).alias("set")))
+    links = _alike(compared, sets, percent).union(copies.select("node", "doc_id"))
+    found = components(links)
+    for turn in count(1):
+        left = stored(_divided(met, found))
+        again = sets.join(left, sets["doc_id"] == left["node"], "left_semi")
+        stars = _stars(stored(_meetings(again.select(F.col("doc_id").alias("node"), _fresh_bands(F.col("set"), turn).alias("bands")))))
+        pairs = _grouped(_grouped(_pairs(stars, "centre", "other"), found, "a"), found, "b").filter("a_group != b_group")
+        pairs = stored(pairs.select("a", "b").join(compared, ["a", "b"], "left_anti"))
+        new = stored(_alike(pairs, sets, percent))
+        if new.isEmpty():
+            break
+        compared = compared.union(pairs)
+        found = components(found.union(new))
     component = F.coalesce("component", "doc_id")
     return sketched.join(found, sketched["doc_id"] == found["node"], "left").select(
         "doc_id",
