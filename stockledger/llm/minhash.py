@@ -71,9 +71,12 @@ def shingles(text: str | None, words: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def _lenders(bins: int) -> np.ndarray:
-    """For every bin, the order in which it borrows from the others: the least number first."""
-    return _mix(np.arange(1, bins * bins + 1, dtype=np.uint64)).reshape(bins, bins)
+def _lenders(bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """Column j lists the bins that bin j may borrow from, itself first; also the place of each bin in these lists."""
+    order = _mix(np.arange(1, bins * bins + 1, dtype=np.uint64)).reshape(bins, bins)
+    np.fill_diagonal(order, 0)
+    lists = order.argsort(axis=0)
+    return lists, lists.argsort(axis=0).astype(np.uint16)
 
 
 def signature(hashes: np.ndarray, bins: int, seed: int = 0) -> np.ndarray:
@@ -82,10 +85,10 @@ def signature(hashes: np.ndarray, bins: int, seed: int = 0) -> np.ndarray:
     bin_of = (dealt % np.uint64(bins)).astype(np.int64)
     least = np.full(bins, np.iinfo(np.uint64).max, np.uint64)
     np.minimum.at(least, bin_of, dealt)
-    filled = np.bincount(bin_of, minlength=bins) > 0
-    if not filled.all():
-        empty, full = np.flatnonzero(~filled), np.flatnonzero(filled)
-        least[empty] = least[full[_lenders(bins)[np.ix_(empty, full)].argmin(axis=1)]]
+    filled = np.flatnonzero(np.bincount(bin_of, minlength=bins))
+    if len(filled) < bins:
+        lists, places = _lenders(bins)
+        least = least[lists[places[filled].min(axis=0), np.arange(bins)]]
     return least
 
 
