@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.llm.storage import keep_batches_small, table
-from stockledger.llm.vocabulary import KEPT_PIECES, Vocabulary, load_vocabulary, pieces
+from stockledger.llm.vocabulary import Vocabulary, load_vocabulary, pieces
 
-KEPT_PAIRS = 1_000_000  # pair tests a worker remembers before it starts afresh
+KEPT = 200_000  # pieces, words and pair tests that a worker remembers before it starts afresh
 
 
 class _Apart(dict):
@@ -33,7 +33,7 @@ class _Apart(dict):
         self.merged = vocabulary.merged
 
     def __missing__(self, pair: tuple[str, str]) -> bool:
-        if len(self) >= KEPT_PAIRS:
+        if len(self) >= KEPT:
             self.clear()
         left, right = pair
         apart = self[pair] = self.merged(left + right) == ([left, right] if left else [right])
@@ -54,7 +54,7 @@ class _WordIds(dict):
         self.matches.make_automaton()
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= KEPT_PIECES:
+        if len(self) >= KEPT:
             self.clear()
         ids = self[word] = b"".join(map(self.packed.__getitem__, self.tokens(word)))
         return ids
@@ -83,7 +83,7 @@ class _PieceIds(dict):
         self.pre_tokens, self.words = vocabulary.pre_tokens, _WordIds(vocabulary)
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= KEPT_PIECES:
+        if len(self) >= KEPT:
             self.clear()
         ids = self[piece] = b"".join(map(self.words.__getitem__, self.pre_tokens(piece)))
         return ids

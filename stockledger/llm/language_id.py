@@ -75,11 +75,14 @@ class LanguageModel:
 
 
 def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Learn from ``docs`` with ``doc_id``, ``text`` and ``lang``; rows without a text or label don't count."""
+    """Learn from ``docs`` with ``doc_id``, ``text`` and ``lang``; rows without a text or label don't count.
+
+    Without any such row the model knows no language and finds every text ``und``.
+    """
     labelled = docs.filter("text is not null and lang is not null")
     sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel((), np.empty((0, BUCKETS)), {})
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / n))))
     chosen = labelled.filter(draw < F.element_at(share, F.col("lang"))).select("lang", "text")
@@ -173,7 +176,8 @@ class LanguageSpans:
         if len(self._place) >= _KEPT_WORDS:
             self._start_afresh()
         words = _WORD.findall(text or "")
-        if not words:
+        # The pattern also takes signs such as ½ and Ⅷ, which are no letters.
+        if not self.model.languages or not any(c.isalpha() for w in words for c in w):
             return "und", 0.0, []
         place = self._place
         for new in batched(set(words).difference(place), _WORDS_AT_ONCE):

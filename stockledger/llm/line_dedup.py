@@ -1,12 +1,14 @@
 """Removal of passages that repeat across a corpus.
 
-A line ends at a line break or at the end of a sentence.  From every line, the
-shortest stretch of lines with ``min_chars`` letters is taken, forwards and
-backwards; together these stretches cover every passage of that length to both
-ends, wherever it stands in a text.  A stretch whose hash occurs before, in a
-document with a smaller id or further up, is removed where its bytes equal
-those of the first occurrence, and blank lines between two removed stretches go
-with them.  Everything is built from Spark's own functions.
+A line ends at a line break or at the end of a sentence; blank lines don't
+count.  A rolling hash runs over the lines, each value covering the next few.
+Within every stretch of ``min_chars`` letters, the smallest value marks a
+boundary.  The content alone chooses it, so a passage that long has the same
+boundaries wherever it stands.  Texts meet at equal boundaries: each is laid
+beside the text where the boundary occurs first (smallest ``doc_id``, then
+furthest up), and their lines are compared byte by byte, from boundary to
+boundary and on to both ends of what they share.  Shared runs of ``min_chars``
+letters or more are removed from the later text.  Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -28,8 +30,13 @@ def _lines(text: Column) -> Column:
     return F.split(text, _LINE_END)
 
 
-def _bare(line: Column) -> Column:
-    return F.rtrim(line, F.lit(" \n\r\t"))
+def _bare(lines: Column) -> Column:
+    return F.transform(lines, lambda line: F.rtrim(line, F.lit(" \n\r\t")))
+
+
+def _filled(text: Column) -> Column:
+    """Lines with letters, without their ends."""
+    return F.filter(_bare(_lines(text)), lambda line: line != "")
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -37,99 +44,117 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _reach(lengths: Column, i: Column, step: int, min_chars: int) -> Column:
-    """How many filled lines from ``i`` on, in the direction of ``step``, hold ``min_chars`` letters; NULL if all do not."""
+def _reach(lengths: Column, i: Column, min_chars: int) -> Column:
+    """How many lines from ``i`` on hold ``min_chars`` letters; NULL if all do not."""
     one = F.get(lengths, i)
-    two = one + F.get(lengths, i + step)
-    three = two + F.get(lengths, i + 2 * step)
-    begin = i if step > 0 else F.greatest(i - min_chars + 1, F.lit(0))
-    ahead = F.slice(lengths, begin + 1, F.lit(min_chars) if step > 0 else i - begin + 1)
+    two = one + F.get(lengths, i + 1)
+    three = two + F.get(lengths, i + 2)
     add = lambda s, n: F.when(s["chars"] >= min_chars, s).otherwise(
         F.struct((s["chars"] + n).alias("chars"), (s["lines"] + 1).alias("lines"))
     )
     start = F.struct(F.lit(0).alias("chars"), F.lit(0).alias("lines"))
     many = F.aggregate(
-        ahead if step > 0 else F.reverse(ahead), start, add, lambda s: F.when(s["chars"] >= min_chars, s["lines"])
+        F.slice(lengths, i + 1, F.lit(min_chars)), start, add, lambda s: F.when(s["chars"] >= min_chars, s["lines"])
     )
     return F.when(one >= min_chars, 1).when(two >= min_chars, 2).when(three >= min_chars, 3).otherwise(many)
 
 
-def _stretch_structs(bare: Column, min_chars: int) -> Column:
-    """Shortest stretches of an array of lines with ``min_chars`` letters: first line (from 0), lines and hash."""
-    line = lambda text, i: F.struct(i.alias("at"), F.length(text).alias("chars"))
-    span = lambda start, n: F.struct(start.alias("start"), n.alias("n"))
+def _boundaries(text: Column, min_chars: int) -> Column:
+    """Boundaries of a text: ``hash`` over the next lines, and the ``line`` where they start, among the filled ones."""
 
-    def stretches(places: Column, lengths: Column, hashes: Column) -> Column:
-        def both(ahead: Column) -> Column:
-            forwards = F.transform(ahead, lambda n, i: span(i, n))
-            back = F.transform(lengths, lambda _, i: _bound(_reach(lengths, i, -1, min_chars), lambda n: span(i - n + 1, n)))
-            new = F.filter(back, lambda s: ~F.get(ahead, s["start"]).eqNullSafe(s["n"]))
-            return F.filter(F.concat(forwards, new), lambda s: s["n"].isNotNull())
+    def rolled(lengths: Column, hashes: Column) -> Column:
+        """The rolling hash covers half of ``min_chars`` letters, so that any stretch holds a value of its own."""
 
-        def hashed(s: Column) -> Column:
-            start = F.get(places, s["start"])
-            lines = F.get(places, s["start"] + s["n"] - 1) - start + 1
-            return F.struct(
-                start.alias("start"), lines.alias("lines"), F.xxhash64(F.slice(hashes, start + 1, lines)).alias("hash")
-            )
+        def value(i: Column, n: Column) -> Column:
+            return F.struct(F.xxhash64(F.slice(hashes, i + 1, n)).alias("hash"), i.alias("line"), (i + n).alias("end"))
 
-        ahead = F.transform(lengths, lambda _, i: _reach(lengths, i, 1, min_chars))
-        return F.transform(_bound(ahead, both), hashed)
+        return F.transform(lengths, lambda _, i: _bound(_reach(lengths, i, (min_chars + 1) // 2), lambda n: value(i, n)))
 
-    filled = F.filter(F.transform(bare, line), lambda x: x["chars"] > 0)
-    hashes = F.transform(bare, lambda text: F.xxhash64(text))
-    arrays = lambda x: F.struct(x["at"].alias("places"), x["chars"].alias("lengths"), hashes.alias("hashes"))
-    return _bound(_bound(filled, arrays), lambda x: stretches(x["places"], x["lengths"], x["hashes"]))
+    def smallest(lengths: Column, values: Column) -> Column:
+        within = lambda i, n: F.array_min(F.filter(F.slice(values, i + 1, n), lambda v: v["end"] <= i + n))
+        return F.transform(lengths, lambda _, i: _bound(_reach(lengths, i, min_chars), lambda n: within(i, n)))
 
+    def chosen(lines: Column) -> Column:
+        lengths, hashes = F.transform(lines, F.length), F.transform(lines, lambda line: F.xxhash64(line))
+        both = F.struct(lengths.alias("lengths"), hashes.alias("hashes"))
+        return _bound(both, lambda x: _bound(rolled(x["lengths"], x["hashes"]), lambda v: smallest(x["lengths"], v)))
 
-def _stretches(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Stretches of every text: ``doc_id``, ``start``, ``lines``, ``hash``."""
-    found = _bound(F.transform(_lines(F.col("text")), _bare), lambda bare: _stretch_structs(bare, min_chars))
-    return docs.select("doc_id", F.inline(found))
+    found = F.array_distinct(F.filter(_bound(_filled(text), chosen), lambda v: v.isNotNull()))
+    return F.transform(found, lambda v: F.struct(v["hash"].alias("hash"), v["line"].alias("line")))
 
 
-def _slice_text(lines: Column, start: Column, n: Column) -> Column:
-    return F.array_join(F.transform(F.slice(lines, start + 1, n), _bare), "\n")
+def shared_boundaries(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """Where texts run beside earlier ones: ``doc_id``, ``first_doc``, ``shift``, ``begin``, ``end``.
 
+    Lines ``begin`` to ``end`` of ``first_doc`` hold the boundaries that recur in ``doc_id``, ``shift`` lines further down.
+    """
+    texts = docs.filter("doc_id is not null and text is not null")
+    marks = stored(texts.select("doc_id", F.inline(_boundaries(F.col("text"), max(1, min_chars)))))
+    wide = lambda value: value.cast("decimal(38,0)")
+    keyed = marks.withColumn("key", wide(wide(F.col("doc_id")) * F.lit(_WIDTH) + F.col("line")))
+    first = keyed.groupBy("hash").agg(F.min("key").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    # Written first, so that Spark can split the rows of a common hash among tasks.
+    again = keyed.join(stored(first), "hash").filter("key > first")
+    line = F.pmod("first", wide(F.lit(_WIDTH)))
+    met = again.select(
+        "doc_id", ((F.col("first") - line) / F.lit(_WIDTH)).cast("long").alias("first_doc"), line.cast("int").alias("at"), "line"
+    )
+    beside = met.groupBy("doc_id", "first_doc", (F.col("line") - F.col("at")).alias("shift"))
+    return beside.agg(F.min("at").alias("begin"), F.max("at").alias("end"))
 
-def _without(lines: Column, cuts: Column) -> Column:
-    """The text of ``lines`` without those of ``cuts``, which are in order, and how many went."""
 
-    def kept(gaps: Column) -> Column:
-        def gap(cut: Column, i: Column) -> Column:
-            before = F.get(gaps, i - 1)
-            begin = F.coalesce(before["start"] + before["lines"], F.lit(0))
-            between = F.slice(lines, begin + 1, F.greatest(cut["start"] - begin, F.lit(0)))
-            blank = (i > 0) & (cut["lines"] > 0) & (_bare(F.array_join(between, "")) == "")
-            return F.when(~blank, between).otherwise(F.slice(lines, 1, 0))
+def _with_surroundings(lines: Column, begin: Column, end: Column, min_chars: int) -> Column:
+    """Lines ``begin`` to ``end`` and as many around them as a shared passage can have beyond its outer boundaries."""
 
-        return F.flatten(F.transform(gaps, gap))
+    def around(lengths: Column) -> Column:
+        before = F.reverse(F.slice(lengths, F.greatest(begin - min_chars, F.lit(0)) + 1, F.least(begin, F.lit(min_chars))))
+        above = F.coalesce(_reach(before, F.lit(0), min_chars), begin)
+        below = F.coalesce(_reach(lengths, end + 1, min_chars), F.size(lengths) - end - 1)
+        start = F.greatest(begin - above, F.lit(0))
+        return F.struct(start.alias("start"), F.slice(lines, start + 1, end + 1 + below - start).alias("lines"))
 
-    def joined(left: Column) -> Column:
-        return F.struct(F.array_join(left, "").alias("text"), (F.size(lines) - F.size(left)).alias("removed"))
+    return _bound(F.transform(lines, F.length), around)
 
-    equal = F.filter(cuts, lambda c: _slice_text(lines, c["start"], c["lines"]) == c["bytes"])
-    end = F.struct(F.size(lines).alias("start"), F.lit(0).alias("lines"))
-    found = F.transform(equal, lambda c: F.struct(c["start"].alias("start"), c["lines"].alias("lines")))
-    return _bound(_bound(F.concat(found, F.array(end)), kept), joined)
 
+def _shared_runs(own: Column, source: Column, min_chars: int) -> Column:
+    """Runs of the ``own`` filled lines, first and last, that equal those of ``source`` and hold ``min_chars`` letters."""
+    skipped = F.greatest(-source["start"], F.lit(0))
+    start = source["start"] + skipped
+    theirs = F.slice(source["lines"], skipped + 1, F.size(source["lines"]))
+    equal = F.zip_with(F.slice(own, start + 1, F.size(theirs)), theirs, lambda a, b: F.coalesce(a == b, F.lit(False)))
 
-def repeated_stretches(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Stretches that occur before: ``doc_id``, ``start``, ``lines``, ``hash``, ``first_doc``, ``first_start``."""
-    found = stored(_stretches(docs.filter("doc_id is not null and text is not null"), max(1, min_chars)))
-    key = F.col("doc_id").cast("decimal(38,0)") * F.lit(_WIDTH) + F.col("start")
-    keyed = found.withColumn("key", key.cast("decimal(38,0)"))
-    first = keyed.groupBy("hash").agg(F.min("key").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    again = keyed.join(first, "hash").filter("key >= first + lines")
-    first_start = F.pmod("first", F.lit(_WIDTH).cast("decimal(38,0)"))
-    return again.select(
-        "doc_id",
-        "start",
-        "lines",
-        "hash",
-        ((F.col("first") - first_start) / F.lit(_WIDTH)).cast("long").alias("first_doc"),
-        first_start.cast("int").alias("first_start"),
+    def runs(same: Column) -> Column:
+        at = lambda i: F.coalesce(F.get(same, i), F.lit(False))
+        edge = lambda step: F.filter(F.transform(same, lambda s, i: F.when(s & ~at(i + step), i)), lambda i: i.isNotNull())
+        return F.zip_with(edge(-1), edge(1), lambda a, b: F.struct((start + a).alias("first"), (start + b).alias("last")))
+
+    letters = lambda r: F.aggregate(
+        F.slice(own, r["first"] + 1, r["last"] - r["first"] + 1), F.lit(0), lambda n, line: n + F.length(line)
     )
+    return F.filter(_bound(equal, runs), lambda r: letters(r) >= min_chars)
+
+
+def _without(text: Column, sources: Column, min_chars: int) -> Column:
+    """``text`` without the lines it shares with ``sources``, and how many went, blank ones between them included."""
+
+    def kept(lines: Column, bare: Column) -> Column:
+        own = F.filter(bare, lambda line: line != "")
+        places = F.filter(F.transform(bare, lambda line, i: F.when(line != "", i)), lambda i: i.isNotNull())
+        runs = _bound(own, lambda o: F.flatten(F.transform(sources, lambda s: _shared_runs(o, s, min_chars))))
+        gone = _bound(
+            places, lambda p: F.flatten(F.transform(runs, lambda r: F.sequence(F.get(p, r["first"]), F.get(p, r["last"]))))
+        )
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return _bound(
+            left,
+            lambda k: F.struct(
+                F.array_join(F.transform(k, lambda i: F.get(lines, i)), "").alias("text"),
+                (F.size(lines) - F.size(k)).alias("removed"),
+            ),
+        )
+
+    both = lambda lines: F.struct(lines.alias("lines"), _bare(lines).alias("bare"))
+    return _bound(_bound(_lines(text), both), lambda x: kept(x["lines"], x["bare"]))
 
 
 def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -139,27 +164,30 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
     ``doc_id``, come back unchanged.  Rows that share a ``doc_id`` count as one
     document: equal ones all keep their text.
     """
-    repeated = stored(repeated_stretches(docs, min_chars))
-    wanted = repeated.select("hash", "first_doc", "first_start", "lines").distinct()
-    wanted = wanted.groupBy(F.col("first_doc").alias("doc_id")).agg(
-        F.collect_list(F.struct("hash", "first_start", "lines")).alias("wanted")
-    )
-    slices = lambda lines: F.transform(
+    min_chars = max(1, min_chars)
+    beside = stored(shared_boundaries(docs, min_chars))
+    # A text has no more different stretches than its own lines allow, however many copies ask for them.
+    wanted = beside.groupBy(F.col("first_doc").alias("doc_id")).agg(F.collect_set(F.struct("begin", "end")).alias("wanted"))
+    known = docs.filter("doc_id is not null")
+    cut_out = lambda lines: F.transform(
         "wanted",
-        lambda w: F.struct(w["hash"].alias("hash"), _slice_text(lines, w["first_start"], w["lines"]).alias("bytes")),
+        lambda w: F.struct(
+            w["begin"].alias("begin"), w["end"].alias("end"), _with_surroundings(lines, w["begin"], w["end"], min_chars).alias("part")
+        ),
     )
-    firsts = docs.select("doc_id", "text").join(wanted, "doc_id").select(F.inline(_bound(_lines(F.col("text")), slices)))
-    cuts = repeated.join(firsts.distinct(), "hash").groupBy(F.col("doc_id").alias("_id")).agg(
-        F.array_sort(F.collect_set(F.struct("start", "lines", "bytes"))).alias("_cuts")
+    parts = known.select("doc_id", "text").join(wanted, "doc_id").select(
+        F.col("doc_id").alias("first_doc"), F.inline(_bound(_filled(F.col("text")), cut_out))
     )
-    cut = _bound(_lines(docs["text"]), lambda lines: _without(lines, F.col("_cuts")))
-    joined = docs.join(cuts, docs["doc_id"] == cuts["_id"], "left")
-    edited = joined.withColumn("_edited", F.when(F.col("_cuts").isNotNull(), cut))
-    new_text = F.when(F.col("_edited").isNotNull(), F.col("_edited.text")).otherwise(docs["text"])
-    return edited.select(
-        *(new_text.alias(c) if c == "text" else docs[c] for c in docs.columns if c != "removed_lines"),
-        F.coalesce("_edited.removed", F.lit(0)).alias("removed_lines"),
+    source = F.struct((F.col("part.start") + F.col("shift")).alias("start"), F.col("part.lines").alias("lines"))
+    sources = beside.join(parts, ["first_doc", "begin", "end"]).groupBy(F.col("doc_id").alias("_id")).agg(
+        F.collect_list(source).alias("_sources")
     )
+    joined = known.join(sources, known["doc_id"] == sources["_id"], "left")
+    edited = joined.withColumn("_edited", F.when(F.col("_sources").isNotNull(), _without(known["text"], F.col("_sources"), min_chars)))
+    new_text = F.when(F.col("_edited").isNotNull(), F.col("_edited.text")).otherwise(known["text"])
+    columns = [c for c in docs.columns if c != "removed_lines"]
+    cut = edited.select(*(new_text.alias(c) if c == "text" else known[c] for c in columns), F.coalesce("_edited.removed", F.lit(0)).alias("removed_lines"))
+    return cut.union(docs.filter("doc_id is null").select(*columns, F.lit(0).alias("removed_lines")))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,9 +25,7 @@ _ROW_BITS = 33  # monotonically_increasing_id() counts a partition's rows in the
 
 def word_count(text: Column) -> Column:
     """Words between ASCII blanks; 0 for NULL."""
-    bare = F.regexp_replace(text, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
-    words = F.size(F.split(bare, r"[\x20\x09-\x0D]+")).cast("long")
-    return F.when(F.length(bare) > 0, words).otherwise(F.lit(0).cast("long"))
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
 def targets(

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from stockledger.llm.storage import keep_batches_small, table
 
 SAMPLE = 4_000  # expected training rows from each of the two groups
-TEXTS = 8  # toxic examples that hold a feature, at least
+TEXTS = 8  # toxic examples that hold a feature, at least; fewer, down to 2, where there are few examples
 TELLS = 0.8  # share of toxic rows among all that hold a feature, by the class prior
 _KEPT_TOKENS = 100_000
 _WORD = re.compile(r"[^\W\d_]+")
@@ -97,11 +97,15 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 def fit_positive_unlabelled(
     toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1000, rate: float = 0.1, decay: float = 1e-5
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic model under the non-negative risk (Adam, full batches)."""
+    """Weights and bias of a logistic model under the non-negative risk (Adam, full batches).
+
+    The bias stays at the class prior or below: a text without any telling
+    feature is no likelier to be toxic than the average one.
+    """
     add_one = lambda x: np.hstack([x, np.ones((len(x), 1), x.dtype)])
     p, u = add_one(toxic), add_one(unlabelled)
     w = np.zeros(p.shape[1])
-    w[-1] = np.log(prior / (1 - prior))
+    w[-1] = most = np.log(prior / (1 - prior))
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for t in range(1, steps + 1):
         zp, zu = p @ w, u @ w
@@ -114,6 +118,7 @@ def fit_positive_unlabelled(
         slope = slope + decay * np.append(w[:-1], 0)
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         w = w - rate * (mean / (1 - 0.9**t)) / (np.sqrt(square / (1 - 0.999**t)) + 1e-8)
+        w[-1] = min(w[-1], most)
     return w[:-1], float(w[-1])
 
 
@@ -122,10 +127,10 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
 
     Rows labelled 1 are the toxic examples; all others are unlabelled text.
     Labels of 0 serve to estimate the class prior alone.  Without toxic
-    examples every score is near 0.
+    examples every score is near 0.  Rows with a NULL ``doc_id`` are not learned from.
     """
     marks = labels.filter("doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    marked = docs.select("doc_id", "text").join(marks, "doc_id", "left")
+    marked = docs.filter("doc_id is not null").select("doc_id").join(marks, "doc_id", "left")
     n = marked.agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count("toxic").alias("labelled"), F.count("*").alias("all")).first()
     if not n.toxic:
         return ToxicityModel(np.empty(0, np.uint32), np.empty(0), -20.0)
@@ -133,11 +138,14 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
     of_toxic, of_rest = (min(1.0, sample / max(1, x)) for x in (n.toxic, n["all"] - n.toxic))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     is_toxic = F.coalesce(F.col("toxic") == 1, F.lit(False))
-    p = _without_copies(_feature_rows(marked.filter(is_toxic & (draw < of_toxic))))
-    u = _without_copies(_feature_rows(marked.filter(~is_toxic & (draw < of_rest))))
+    # Drawn by id first: a few thousand ids, whatever the size of the corpus, then find their texts in one scan.
+    texts = lambda ids: docs.select("doc_id", "text").join(F.broadcast(ids.select("doc_id").distinct()), "doc_id")
+    p = _without_copies(_feature_rows(texts(marked.filter(is_toxic & (draw < of_toxic)))))
+    u = _without_copies(_feature_rows(texts(marked.filter(~is_toxic & (draw < of_rest)))))
     together = lambda rows: np.concatenate([*rows, np.empty(0, np.uint32)])
     telling, in_toxic = np.unique(together(p), return_counts=True)
-    telling, in_toxic = telling[in_toxic >= TEXTS], in_toxic[in_toxic >= TEXTS] / max(1, len(p))
+    common = in_toxic >= min(TEXTS, max(2, len(p) // 8))
+    telling, in_toxic = telling[common], in_toxic[common] / max(1, len(p))
     found = together(u)
     found = found[np.isin(found, telling)]
     in_rest = np.bincount(np.searchsorted(telling, found), minlength=len(telling)) / max(1, len(u))

@@ -114,7 +114,7 @@ def test_short_passages_go_to_their_ends(spark):
     rng = random.Random(10)
     sentence = lambda n: " ".join(words(rng, n)).capitalize() + ". "
     cases = []
-    for lengths in [(60,), (10, 11), (12, 3, 12), (3, 20, 2), (2,) * 12] * 4:
+    for lengths in [(60,), (10, 11), (12, 3, 12), (3, 20, 2), (2,) * 12, (5, 60, 4)] * 4:
         passage = "".join(map(sentence, lengths))
         cases += [(sentence(9), passage, sentence(9)) for _ in range(4)]
     df = spark.createDataFrame([(i, "".join(c)) for i, c in enumerate(cases)], "doc_id long, text string")
@@ -122,6 +122,32 @@ def test_short_passages_go_to_their_ends(spark):
     assert got == {i: a + p * (i % 4 == 0) + b for i, (a, p, b) in enumerate(cases)}
 
 
+def test_repeated_lines_equal_brute_force(spark):
+    """Every run of equal lines with 100 letters goes from all texts but the first that has it."""
+    rng = random.Random(12)
+    sentence = lambda: " ".join(words(rng, rng.randrange(2, 15))).capitalize() + ". "
+    shared = [[sentence() for _ in range(rng.randrange(4, 12))] for _ in range(8)]
+    texts = []
+    for _ in range(60):
+        parts = [rng.choice(shared) if rng.random() < 0.4 else [sentence()] for _ in range(rng.randrange(12))]
+        texts.append([line for part in parts for line in part])
+    texts.append([sentence() for _ in range(4000)] + shared[0])
+    df = spark.createDataFrame([(i, "".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(df).collect()}
+    places = {}
+    for i, text in enumerate(texts):
+        gone = set()
+        for at, line in enumerate(text):
+            for j, k in places.get(line, []):
+                n = 0
+                while at + n < len(text) and k + n < len(texts[j]) and text[at + n] == texts[j][k + n]:
+                    n += 1
+                if sum(len(x.rstrip()) for x in text[at : at + n]) >= 100:
+                    gone.update(range(at, at + n))
+            places.setdefault(line, []).append((i, at))
+        assert got[i] == "".join(x for at, x in enumerate(text) if at not in gone)
+
+
 def test_passages_of_paragraphs_go_with_the_blank_lines_between(spark):
     rng = random.Random(11)
     paragraph = lambda n: " ".join(words(rng, n)) + "\n\n"
@@ -177,6 +203,40 @@ def test_toxicity_on_held_out_rows(spark):
     assert all(0 <= r.s < 0.5 for r in odd.collect())
 
 
+def test_toxicity_of_few_examples(spark):
+    """The marked word is made up for the test."""
+    rng = random.Random(5)
+    text = lambda toxic: " ".join([*words(rng, 30), *["grumblefoo"] * toxic, *words(rng, 5)])
+    rows = [(i, text(i < 6), int(i < 6)) for i in range(120)] + [(None, "no id", 0)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    labels = df.filter("doc_id is not null").select("doc_id", "toxic")
+    scored = df.withColumn("s", toxicity.score(F.col("text"), toxicity.train(df, labels))).collect()
+    assert all((r.s >= 0.5) == bool(r.toxic) for r in scored)
+    assert toxicity.clean_documents(df.limit(0), labels.limit(0)).count() == 0
+
+
+def test_copies_of_a_toxic_text_are_learned_once():
+    rows = [np.arange(n, n + 20, dtype=np.uint32) for n in (0, 100, 0, 200)] + [np.append(np.arange(20), 999).astype(np.uint32)]
+    assert [r[0] for r in toxicity._without_copies(rows)] == [0, 100, 200]
+
+
+def test_languages_of_signs_and_without_labels(spark):
+    df = spark.createDataFrame([(1, "der Hund", "de"), (2, "½ ² Ⅷ ①", None)], "doc_id long, text string, lang string")
+    label = language_id.LanguageSpans(language_id.train(df)).label
+    assert label("½ ² Ⅷ ①")[0] == "und" and label("½ Hund")[0] == "de"
+    unlabelled = language_id.train(df.filter("lang is null"))
+    assert [r.f.lang for r in df.select(language_id.identify(F.col("text"), unlabelled).alias("f")).collect()] == ["und", "und"]
+    assert language_id.train(df.limit(0)).languages == ()
+
+
+def test_word_counts_equal_the_pattern(spark):
+    import re
+
+    texts = ["", " ", "a \u0085", "a\n", "\x0b\x1c b", "one two\u2028", *filter(None, some_texts(300, 4))]
+    df = spark.createDataFrame([(t,) for t in texts], "text string").select("text", mixing.word_count(F.col("text")).alias("n"))
+    assert all(r.n == len(re.findall(r"[^\x20\x09-\x0D]+", r.text)) for r in df.collect())
+
+
 def test_languages_and_spans(spark):
     english, german = "the cat sat on the mat with the hat ", "der hund und die katze schlafen auf dem sofa "
     rows = [(i, english * 3 if i % 2 else german * 3, "en" if i % 2 else "de") for i in range(40)]
@@ -236,4 +296,17 @@ def test_pipeline_keeps_the_columns_of_documents(spark):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         columns, docs = docs.columns, stage(spark, docs, folder)
         assert docs.columns == columns
-    assert docs.count() > 0
+    (_, last), vocabulary = corpus_pipeline.STAGES[-1], load_vocabulary("byte_bpe_50k.json")
+    encoded = last(spark, docs, folder).select("text", "ids").limit(50).collect()
+    library = Tokenizer.from_str(vocabulary)
+    assert encoded
+    for r in encoded:
+        assert np.frombuffer(bytes(r.ids), "<u4").tolist() == library.encode(r.text or "", add_special_tokens=False).ids
+
+
+def test_pipeline_drops_copies_that_leave_only_blanks(spark):
+    import corpus_pipeline
+
+    text = "".join(f"This is line {i} of a text that is sent more than once. " for i in range(4)) + "\n\n"
+    df = spark.createDataFrame([(i, text, len(text)) for i in range(3)], "doc_id long, text string, n_chars long")
+    assert [r.doc_id for r in corpus_pipeline.drop_repeated_lines(spark, df, "").collect()] == [0]
