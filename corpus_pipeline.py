@@ -20,7 +20,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated passages; a document that consisted of them alone goes."""
-    cut = remove_repeated_lines(docs).filter("removed_lines = 0 or trim(text) != ''")
+    cut = remove_repeated_lines(docs).filter("removed_lines = 0 or text rlike '\\\\S'")
     n_chars = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")
     return cut.withColumn("n_chars", n_chars).select(docs.columns)
 
