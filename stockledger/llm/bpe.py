@@ -22,18 +22,18 @@ from pyspark.sql import functions as F
 from stockledger.llm.storage import keep_batches_small, table
 from stockledger.llm.vocabulary import Vocabulary, load_vocabulary, pieces
 
-KEPT = 200_000  # pieces, words and pair tests that a worker remembers before it starts afresh
+KEPT = 500_000  # pieces and words that a worker remembers before it starts afresh; twice as many pair tests
 
 
 class _Apart(dict):
     """Whether two neighbouring tokens stay as they are when their joined text is encoded."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, kept: int):
         super().__init__()
-        self.merged = vocabulary.merged
+        self.merged, self.kept = vocabulary.merged, kept
 
     def __missing__(self, pair: tuple[str, str]) -> bool:
-        if len(self) >= KEPT:
+        if len(self) >= self.kept:
             self.clear()
         left, right = pair
         apart = self[pair] = self.merged(left + right) == ([left, right] if left else [right])
@@ -43,18 +43,18 @@ class _Apart(dict):
 class _WordIds(dict):
     """Packed ids by pre-token, computed on first use."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, kept: int):
         super().__init__()
-        self.vocabulary = vocabulary
+        self.vocabulary, self.kept = vocabulary, kept
         self.packed = {token: i.to_bytes(4, "little") for token, i in vocabulary.ids.items()}
-        self.apart = _Apart(vocabulary)
+        self.apart = _Apart(vocabulary, 2 * kept)
         self.matches = ahocorasick.Automaton()
         for token in vocabulary.ids:
             self.matches.add_word(token, (token, len(token)))
         self.matches.make_automaton()
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= KEPT:
+        if len(self) >= self.kept:
             self.clear()
         ids = self[word] = b"".join(map(self.packed.__getitem__, self.tokens(word)))
         return ids
@@ -78,12 +78,12 @@ class _WordIds(dict):
 class _PieceIds(dict):
     """Packed ids by piece, computed on first use."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, kept: int):
         super().__init__()
-        self.pre_tokens, self.words = vocabulary.pre_tokens, _WordIds(vocabulary)
+        self.pre_tokens, self.words, self.kept = vocabulary.pre_tokens, _WordIds(vocabulary, kept), kept
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= KEPT:
+        if len(self) >= self.kept:
             self.clear()
         ids = self[piece] = b"".join(map(self.words.__getitem__, self.pre_tokens(piece)))
         return ids
@@ -92,9 +92,9 @@ class _PieceIds(dict):
 class BpeEncoder:
     """Encodes texts to packed ids."""
 
-    def __init__(self, vocabulary_json: str):
+    def __init__(self, vocabulary_json: str, kept: int = KEPT):
         self._vocabulary = Vocabulary(vocabulary_json)
-        self._ids = _PieceIds(self._vocabulary)
+        self._ids = _PieceIds(self._vocabulary, kept)
 
     def encode(self, text: str | None) -> bytes:
         parts = []
@@ -107,8 +107,8 @@ class BpeEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(vocabulary_json: str) -> BpeEncoder:
-    return BpeEncoder(vocabulary_json)
+def _encoder(vocabulary_json: str, kept: int = KEPT) -> BpeEncoder:
+    return BpeEncoder(vocabulary_json, kept)
 
 
 @lru_cache(maxsize=1)
@@ -121,13 +121,16 @@ def decode_ids(packed: bytes, token_bytes: dict[int, bytes]) -> str:
     return b"".join(map(token_bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
-def encode(text: Column, vocabulary_json: str) -> Column:
-    """Column of packed ids (binary); a NULL or empty text has none."""
+def encode(text: Column, vocabulary_json: str, kept: int = KEPT) -> Column:
+    """Column of packed ids (binary); a NULL or empty text has none.
+
+    A smaller number ``kept`` of remembered words takes less memory and more time.
+    """
     keep_batches_small()
 
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(vocabulary_json)
+        encoder = _encoder(vocabulary_json, kept)
         for texts in batches:
             yield pa.array((encoder.encode(t.as_py()) for t in texts), pa.binary())
 
@@ -165,9 +168,9 @@ def round_trip(text: Column, vocabulary_json: str) -> Column:
     return both(text)
 
 
-def encode_documents(docs: DataFrame, vocabulary_json: str) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary_json: str, kept: int = KEPT) -> DataFrame:
     """``docs`` with packed ``ids`` (a column of that name is replaced)."""
-    return docs.withColumn("ids", encode(F.col("text"), vocabulary_json))
+    return docs.withColumn("ids", encode(F.col("text"), vocabulary_json, kept))
 
 
 def document_round_trip(spark: SparkSession, folder: str, vocabulary: str = "byte_bpe_50k.json") -> DataFrame:

@@ -13,6 +13,7 @@ letters or more are removed from the later text.  Everything is built from Spark
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,13 +22,17 @@ from pyspark.sql import functions as F
 from stockledger.llm.storage import stored, table
 
 MIN_CHARS = 100
-_LINE_END = r"(?<=\n)|(?<=[.!?] )|(?<=[。！？])"
+_ENDS = ("\n", ". ", "! ", "? ", "。", "！", "？")
+_CUT = "\uffff"  # not a character, so hardly any text holds it
 _WIDTH = 1 << 31  # lines of a document number fewer
 
 
 def _lines(text: Column) -> Column:
     """Lines with their ends; joined, they give the text."""
-    return F.split(text, _LINE_END)
+    marked = text
+    for end in _ENDS:  # much faster than one regular expression
+        marked = F.replace(marked, F.lit(end), F.lit(end + _CUT))
+    return F.when(F.contains(text, F.lit(_CUT)), F.split(text, f"(?<={'|'.join(map(re.escape, _ENDS))})")).otherwise(F.split(marked, _CUT))
 
 
 def _bare(lines: Column) -> Column:
@@ -72,7 +77,8 @@ def _boundaries(text: Column, min_chars: int) -> Column:
 
     def smallest(lengths: Column, values: Column) -> Column:
         within = lambda i, n: F.array_min(F.filter(F.slice(values, i + 1, n), lambda v: v["end"] <= i + n))
-        return F.transform(lengths, lambda _, i: _bound(_reach(lengths, i, min_chars), lambda n: within(i, n)))
+        several = lambda i: _bound(_reach(lengths, i, min_chars), lambda n: within(i, n))
+        return F.transform(lengths, lambda n, i: F.when(n >= min_chars, F.get(values, i)).otherwise(several(i)))
 
     def chosen(lines: Column) -> Column:
         lengths, hashes = F.transform(lines, F.length), F.transform(lines, lambda line: F.xxhash64(line))

@@ -32,7 +32,7 @@ from stockledger.llm.storage import keep_batches_small, stored, table
 
 BANDS, ROWS = 24, 6  # a pair at similarity 0.8 misses every band once in 1,500 cases
 FRESH_BANDS, FRESH_ROWS = 96, 12  # of later passes: they part texts 75 % alike and find a link at 0.8 most of the time
-_KEPT_WORDS = 200_000
+_KEPT_WORDS = 100_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -150,20 +150,20 @@ def _meetings(nodes: DataFrame) -> DataFrame:
     return placed.join(sizes, "bucket")
 
 
-def _stars(met: DataFrame) -> DataFrame:
-    """Every member of a bucket with its ``centre``, the one that meets most others, and one ``other`` drawn by hash."""
+def _pairs(met: DataFrame) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of a member of a bucket and one of two others there, if their ``group`` differs.
+
+    The two are the centre, which meets most others, and one drawn by hash.
+    """
     company = met.groupBy("node").agg(F.sum("size").alias("company"))
-    centres = met.join(company, "node").groupBy("bucket").agg(
-        F.max_by("node", F.struct("company", -F.col("node"))).alias("centre"),
-        F.min_by("node", F.struct(F.xxhash64("bucket", "node"), "node")).alias("other"),
+    end = F.struct("node", "group")
+    ends = met.join(company, "node").groupBy("bucket").agg(
+        F.max_by(end, F.struct("company", -F.col("node"))).alias("centre"),
+        F.min_by(end, F.struct(F.xxhash64("bucket", "node"), "node")).alias("other"),
     )
-    return met.select("bucket", "node").join(centres, "bucket")
-
-
-def _pairs(stars: DataFrame, *ends: str) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of a member and one of its bucket's ``ends``."""
-    pairs = stars.select("node", F.explode(F.array(*ends)).alias("end"))
-    return pairs.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).filter("a < b").distinct()
+    apart = F.filter(F.array("centre", "other"), lambda e: e["group"] != F.col("group"))
+    pairs = met.join(ends, "bucket").select("node", F.explode(apart["node"]).alias("end"))
+    return pairs.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct()
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -174,16 +174,16 @@ def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.toDF("a", "b", "sizes", "shared").filter(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * percent).select("a", "b")
 
 
-def _grouped(nodes: DataFrame, groups: DataFrame, name: str) -> DataFrame:
-    """``nodes`` with the group of the node in column ``name``, in a column ``name``_group."""
-    label = groups.toDF(name, "_group")
-    return nodes.join(label, name, "left").withColumn(f"{name}_group", F.coalesce("_group", name)).drop("_group")
+def _grouped(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """``met`` with the ``group`` of each node."""
+    label = groups.toDF("node", "_group")
+    return met.join(label, "node", "left").withColumn("group", F.coalesce("_group", "node")).drop("_group")
 
 
 def _divided(met: DataFrame, groups: DataFrame) -> DataFrame:
     """Nodes in buckets that hold more than one group."""
-    members = _grouped(met.select("bucket", "node"), groups, "node")
-    several = members.groupBy("bucket").agg(F.min("node_group").alias("lo"), F.max("node_group").alias("hi")).filter("lo < hi")
+    members = _grouped(met.select("bucket", "node"), groups)
+    several = members.groupBy("bucket").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).filter("lo < hi")
     return members.join(several.select("bucket"), "bucket", "left_semi").select("node").distinct()
 
 
@@ -202,7 +202,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     first = stored(linkable.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
     copies = linkable.select("doc_id", "digest").join(first.select("digest", "node"), "digest").filter("doc_id > node")
     met = stored(_meetings(first))
-    compared = stored(_pairs(_stars(met), "centre"))
+    compared = stored(_pairs(met.withColumn("group", F.col("node"))))
     asked = stored(compared.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     texts = docs.select("doc_id", "text").join(asked, "doc_id")
     sets = stored(texts.select("doc_id", _shingle_column(F.col("text"), words).alias("set")))
@@ -211,9 +211,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     for turn in count(1):
         left = stored(_divided(met, found))
         again = sets.join(left, sets["doc_id"] == left["node"], "left_semi")
-        stars = _stars(stored(_meetings(again.select(F.col("doc_id").alias("node"), _fresh_bands(F.col("set"), turn).alias("bands")))))
-        pairs = _grouped(_grouped(_pairs(stars, "centre", "other"), found, "a"), found, "b").filter("a_group != b_group")
-        pairs = stored(pairs.select("a", "b").join(compared, ["a", "b"], "left_anti"))
+        fresh = again.select(F.col("doc_id").alias("node"), _fresh_bands(F.col("set"), turn).alias("bands"))
+        pairs = stored(_pairs(stored(_grouped(_meetings(fresh), found))).join(compared, ["a", "b"], "left_anti"))
         new = stored(_alike(pairs, sets, percent))
         if new.isEmpty():
             break
