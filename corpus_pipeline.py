@@ -36,7 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return encode_documents(docs, load_vocabulary("byte_bpe_50k.json"))
+    # Python workers still hold what earlier stages left, so this one remembers fewer words.
+    return encode_documents(docs, load_vocabulary("byte_bpe_50k.json"), kept=60_000)
 
 
 STAGES = [
