@@ -140,6 +140,7 @@ def validate(
     extra_flags: Sequence[tuple[str, str]] = (),
     distinct_rows: DataFrame | None = None,
     check_key: bool = True,
+    extra_columns: Sequence[str] = (),
 ) -> Validation:
     """Validate ``raw`` against ``spec``.
 
@@ -149,7 +150,7 @@ def validate(
     mark further rule breaks (used for rules computed outside, such as the
     category tree's fixed point).  ``distinct_rows`` may be passed when the
     caller already merged copies.  ``check_key`` is off for new rows that have
-    no key yet.
+    no key yet.  ``extra_columns`` of ``distinct_rows`` are kept beside the outcome.
     """
     parents = parents or {}
     cols = spec.column_names
@@ -193,5 +194,5 @@ def validate(
     for name, cond in checks:
         by_rule.setdefault(name, []).append(F.coalesce(cond, F.lit(False)))
     outcome = R.flagged([(name, _any(conds)) for name, conds in by_rule.items()])
-    flagged = df.select(*[F.col(c) for c in cols], F.col(COPIES), outcome.alias(RULES))
+    flagged = df.select(*[F.col(c) for c in (*extra_columns, *cols)], F.col(COPIES), outcome.alias(RULES))
     return Validation(spec.name, cols, flagged)

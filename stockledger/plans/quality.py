@@ -271,8 +271,10 @@ def _label_violations(t: Tables, columns) -> DataFrame:
 
 
 def enum_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Production labels outside their declared lists (NULL not reported)."""
-    return _label_violations(Tables(spark, folder), ENUM_COLUMNS)
+    """Production labels outside their declared lists (NULL not reported), with the valid ones in declared order."""
+    valid = F.create_map(*(F.lit(x) for table, c, labels in ENUM_COLUMNS for x in (f"{table}.{c}", list(labels))))
+    found = _label_violations(Tables(spark, folder), ENUM_COLUMNS)
+    return found.withColumn("valid_labels", valid[F.concat_ws(".", "table_name", "column_name")])
 
 
 def in_list_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -411,17 +413,17 @@ FROM (SELECT DISTINCT * FROM {t}) r WHERE length(rtrim({c}, ' ')) > {n}"""
 )
 
 
-def _labels_sql(columns) -> str:
+def _labels_sql(columns, with_labels: bool = False) -> str:
     return "\nUNION ALL\n".join(
         f"""SELECT '{t}' AS table_name, {_sql_text(SPECS[t].key)} AS row_key, '{c}' AS column_name,
-       {c} AS value
+       {c} AS value{f", [{', '.join(_sql_quote(v) for v in labels)}] AS valid_labels" if with_labels else ""}
 FROM (SELECT DISTINCT * FROM {t}) r
 WHERE {c} IS NOT NULL AND {c} NOT IN ({", ".join(_sql_quote(v) for v in labels)})"""
         for t, c, labels in columns
     )
 
 
-ENUM_VIOLATIONS_SQL = _labels_sql(ENUM_COLUMNS)
+ENUM_VIOLATIONS_SQL = _labels_sql(ENUM_COLUMNS, with_labels=True)
 IN_LIST_VIOLATIONS_SQL = _labels_sql(IN_LIST_COLUMNS)
 
 ARTICLE_NUMBER_VIOLATIONS_SQL = """

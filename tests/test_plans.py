@@ -5,12 +5,19 @@ from __future__ import annotations
 import pytest
 
 from stockledger.plans import keys, logistics, lookups, quality, sales, stock
+from stockledger.plans.context import Tables
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 CROSS_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
+
+def posted_stock(spark, folder):
+    """Stock on hand before it is written: its own job returns the written snapshot."""
+    return stock.stock_on_hand_of(Tables(spark, folder))
+
+
 JOBS = [
-    stock.stock_on_hand,
+    posted_stock,
     stock.running_stock,
     stock.product_stock_flows,
     logistics.cell_balances,
@@ -47,7 +54,7 @@ def test_time_ranges_reach_the_scan(spark, sf001):
 
 
 def test_codegen_covers_the_posting(spark, sf001):
-    df = stock.stock_on_hand(spark, sf001)
+    df = posted_stock(spark, sf001)
     df.collect()
     plan = plan_text(df)
     assert "isFinalPlan=true" in plan and "*(" in plan
@@ -58,6 +65,6 @@ def test_command_line_catalog_names_every_family():
 
     names = set(catalog())
     for expected in ("stock_on_hand", "load_lots", "rejected_rows_report", "cell_balances",
-                     "lots_by_date", "seeded_lot_guids", "stream_stock_on_hand"):
+                     "lots_by_date", "seeded_lot_guids", "stream_stock_on_hand", "recall_failed_lots", "append_movement_feed"):
         assert expected in names
     assert "stock_on_hand_of" not in names
