@@ -1,10 +1,10 @@
 """Parent-pointer trees: pruning orphaned subtrees and root paths.
 
-Both are level-by-level iterations of joins, each level one small Spark job,
-until nothing changes.  The number of iterations is the depth of the tree, not
-its size.  Each level is persisted, so a level is computed once from the one
-before, and a reliable checkpoint every few levels cuts the lineage so a deep
-tree keeps a bounded plan.
+Both climb by pointer doubling: every node first points at its parent, then in
+each round at what its target points at, so the distance covered doubles.  A
+tree of depth d takes about log2(d) rounds of one join each.  Nodes in or below
+a cycle never arrive; the climb ends with the first round in which no node
+arrives, since some node has every distance up to the greatest one.
 """
 
 from __future__ import annotations
@@ -14,70 +14,60 @@ from pyspark.sql import functions as F
 
 from stockledger.session import checkpoint
 
-CHECKPOINT_EVERY = 10
+
+def _climb(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
+    """Where each node's chain of parents ends.
+
+    Returns ``_id``, ``_up`` (NULL once the end is reached), ``_lost`` (the chain ends at a
+    parent that does not exist) and ``_path``, the ids from the end down to the node.
+    """
+    ids = nodes.select(F.col(id_col).alias("_known")).distinct()
+    parent = F.col(parent_col)
+    lost = parent.isNotNull() & F.col("_known").isNull()
+    state = checkpoint(
+        nodes.join(ids, parent == F.col("_known"), "left").select(
+            F.col(id_col).alias("_id"),
+            F.col("_known").alias("_up"),
+            lost.alias("_lost"),
+            F.array(F.col(id_col)).alias("_path"),
+        )
+    )
+    arrived = state.filter("_up is null").count()
+    while True:
+        targets = state.select(
+            F.col("_id").alias("_at"),
+            F.col("_up").alias("_next"),
+            F.col("_lost").alias("_next_lost"),
+            F.col("_path").alias("_above"),
+        )
+        moved = state.filter("_up is not null").join(targets, F.col("_up") == F.col("_at"))
+        moved = moved.select("_id", "_next", "_next_lost", F.concat("_above", "_path"))
+        # Dealt out anew: a union has the partitions of both sides, twice as many each round.
+        state = checkpoint(state.filter("_up is null").union(moved).repartition("_id"))
+        before, arrived = arrived, state.filter("_up is null").count()
+        if arrived == before:
+            return state
 
 
 def prune_orphans(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """Keep nodes whose parent is NULL or itself kept, to a fixed point.
 
     Removing a node removes its whole subtree.  A node that is its own parent,
-    and nodes on a cycle, stay unless something below removes them.  ``nodes``
-    must carry unique ids.
+    and nodes on or below a cycle, stay.  ``nodes`` must carry unique ids.
     """
-    current = nodes.persist()
-    size = current.count()
-    level = 0
-    while True:
-        ids = current.select(F.col(id_col).alias("_pid")).distinct().withColumn("_ok", F.lit(True))
-        nxt = (
-            current.join(ids, F.col(parent_col) == F.col("_pid"), "left")
-            .filter(F.col(parent_col).isNull() | F.col("_ok").isNotNull())
-            .drop("_pid", "_ok")
-        )
-        level += 1
-        nxt = checkpoint(nxt) if level % CHECKPOINT_EVERY == 0 else nxt.persist()
-        n = nxt.count()
-        current.unpersist()
-        if n == size:
-            return nxt
-        current, size = nxt, n
+    lost = _climb(nodes, id_col, parent_col).filter("_lost").select("_id")
+    return nodes.join(lost, nodes[id_col] == lost["_id"], "left_anti")
 
 
 def root_paths(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
-    """Root, depth and root-first path of each node that reaches a root.
+    """Root, depth and root-first path of each node that reaches a root (a NULL parent).
 
-    Walks down from the roots (NULL parent), one level per iteration, joining
-    the children of the newest level.  Nodes below a cycle or a missing parent
-    are never reached.  Returns ``id_col, root_id, depth, path``.
+    Returns ``id_col, root_id, depth, path``; nodes below a cycle or a missing parent are absent.
     """
-    edges = nodes.select(F.col(id_col).alias("_child"), F.col(parent_col).alias("_parent")).filter(
-        F.col("_parent").isNotNull()
+    ended = _climb(nodes, id_col, parent_col).filter("_up is null and not _lost")
+    return ended.select(
+        F.col("_id").alias(id_col),
+        F.col("_path")[0].alias("root_id"),
+        (F.size("_path") - 1).alias("depth"),
+        F.col("_path").alias("path"),
     )
-    frontier = nodes.filter(F.col(parent_col).isNull()).select(
-        F.col(id_col).alias(id_col),
-        F.col(id_col).alias("root_id"),
-        F.lit(0).alias("depth"),
-        F.array(F.col(id_col)).alias("path"),
-    )
-    edges = edges.persist()
-    frontier = frontier.persist()
-    levels = [frontier]
-    level = 0
-    while True:
-        level += 1
-        nxt = frontier.join(edges, F.col(id_col) == F.col("_parent")).select(
-            F.col("_child").alias(id_col),
-            "root_id",
-            (F.col("depth") + 1).alias("depth"),
-            F.concat("path", F.array(F.col("_child"))).alias("path"),
-        )
-        nxt = checkpoint(nxt) if level % CHECKPOINT_EVERY == 0 else nxt.persist()
-        if nxt.isEmpty():
-            nxt.unpersist()
-            break
-        levels.append(nxt)
-        frontier = nxt
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out

@@ -119,6 +119,16 @@ def hour_number(ts: Column) -> Column:
 _NULL_BUCKET = -(1 << 62)
 
 
+def event_bucket(time: str, source: str, source_id: str) -> Column:
+    """A bucket for :func:`running_sum` over events ordered by time (NULL first), source and id.
+
+    Dated events share a bucket per day.  Undated ones, which come before all
+    others, are split by ranges of their ids, movements before sales.
+    """
+    ids = F.shiftright(F.col(source_id), 20) + F.when(F.col(source) == "sale", F.lit(1 << 46)).otherwise(F.lit(0))
+    return F.coalesce(day_number(F.col(time)), F.lit(_NULL_BUCKET) + ids)
+
+
 def running_sum(
     df: DataFrame,
     partition_by: list[str],

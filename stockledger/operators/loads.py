@@ -8,7 +8,7 @@ at it, and quarantine never creates orphans.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -70,6 +70,10 @@ class MovementValidation(Validation):
     new_rows: Validation | None = None
     base_id: object = None
 
+    def above(self, stored: DataFrame) -> MovementValidation:
+        highest = stored.agg(F.max("movement_id")).first()[0] or 0
+        return replace(self, base_id=F.greatest(self.base_id, F.lit(highest).cast("long")))
+
     @cached_property
     def numbered_new(self) -> DataFrame:
         accepted_new = self.new_rows.flagged.filter(F.size(RULES) == 0).select(*self.columns)

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockledger.operators.ledger import day_number, running_sum
+
 REQUIRED = "decimal(38,6)"
 
 
@@ -93,3 +95,43 @@ def producible(recipes: DataFrame, materials: DataFrame) -> DataFrame:
         F.when(free, F.col("_least.component_id")).alias("limiting_component"),
         "blocked",
     )
+
+
+def allocate(batches: DataFrame, recipes: DataFrame, materials: DataFrame) -> DataFrame:
+    """Give each component's stock to ``batches`` by production date, then id; tell what each still lacks.
+
+    A batch takes what it needs or all that is left, whatever its other
+    components lack.  What the batches before it need is a running total that
+    spreads a component used everywhere over one task per production day.
+    Unknown, NULL and negative stock give nothing.  Returns ``batch_id,
+    component_id, needed, taken, missing, unit_differs``.
+    """
+    parts = recipes.groupBy("product_id", "component_id").agg(
+        F.sum("quantity").cast("decimal(20,3)").alias("_per_unit"),
+        F.min("unit_of_measure").alias("_unit"),
+        F.max("unit_of_measure").alias("_other_unit"),
+    )
+    needs = (
+        batches.select("batch_id", "product_id", "production_date", "quantity_produced")
+        .join(parts, "product_id")
+        .withColumn("needed", (F.col("quantity_produced") * F.col("_per_unit")).cast(REQUIRED))
+        .filter("needed > 0")
+    )
+    order = [F.col("production_date").asc_nulls_first(), F.col("batch_id")]
+    queued = running_sum(needs, ["component_id"], order, "needed", day_number(F.col("production_date")), "_upto")
+    stock = materials.select("material_id", F.col("unit_of_measure").alias("_stock_unit"), "current_stock")
+    left = F.coalesce("current_stock", F.lit(0)) - (F.col("_upto") - F.col("needed"))
+    taken = F.greatest(F.least(F.col("needed"), left), F.lit(0)).cast(REQUIRED)
+    differs = (F.col("_unit") != F.col("_stock_unit")) | (F.col("_other_unit") != F.col("_stock_unit"))
+    return (
+        queued.join(stock, queued["component_id"] == stock["material_id"], "left")
+        .withColumn("taken", taken)
+        .select(
+            "batch_id",
+            "component_id",
+            "needed",
+            "taken",
+            (F.col("needed") - F.col("taken")).cast(REQUIRED).alias("missing"),
+            F.coalesce(differs, F.lit(False)).alias("unit_differs"),
+        )
+    )

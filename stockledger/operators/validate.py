@@ -54,6 +54,10 @@ class Validation:
         """Rejected rows with the rules they break and their raw copy count."""
         return self.flagged.filter(F.size(RULES) > 0).select(*self.columns, RULES, COPIES)
 
+    def above(self, stored: DataFrame) -> Validation:
+        """The same outcome, with generated ids above those of ``stored`` rows where the table has any."""
+        return self
+
     def rule_counts(self) -> DataFrame:
         """Raw rows (copies included) per broken rule: table_name, rule, rows."""
         return (

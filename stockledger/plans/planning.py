@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockledger.operators import ledger as LG
-from stockledger.operators.materials import producible
+from stockledger.operators.materials import allocate, producible
 from stockledger.plans.accepted_sql import with_accepted
 from stockledger.plans.context import Tables
 from stockledger.plans.logistics import CELL_BALANCES_SQL, balances
 from stockledger.plans.stock import DEFAULT_NOW, write_stock_snapshot
-from stockledger.sources.tables import RECEIPT, SHIPMENT_CANCELLED, WRITE_OFF
+from stockledger.sources.tables import BATCH_STATUSES, RECEIPT, SHIPMENT_CANCELLED, WRITE_OFF
 
 
 def monthly_stock_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,6 +101,13 @@ def producible_quantity(spark: SparkSession, folder: str) -> DataFrame:
     return producible(t.parent("recipes"), t.parent("materials"))
 
 
+def allocate_materials(spark: SparkSession, folder: str) -> DataFrame:
+    """Material given to each batch in production, earliest first, and what it still lacks, to plan purchases."""
+    t = Tables(spark, folder)
+    in_production = t.parent("production_batches").filter(F.col("status") == BATCH_STATUSES[0])
+    return allocate(in_production, t.parent("recipes"), t.parent("materials"))
+
+
 def apply_stock_counts(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Set balances to the latest stocktake, written as a new stock snapshot.
 
@@ -171,13 +178,17 @@ SELECT batch_id, 'customer', to_customer_id, NULL, count(*), max(shipment_date)
 FROM shipped WHERE batch_id IN (SELECT batch_id FROM failed) GROUP BY batch_id, to_customer_id
 """
 
-PRODUCIBLE_QUANTITY_SQL = """
-WITH stock AS (
+_MATERIALS = """
+stock AS (
   SELECT * FROM materials WHERE material_name IS NOT NULL AND unit_of_measure IS NOT NULL
     AND length(rtrim(material_name, ' ')) <= 100 AND length(rtrim(unit_of_measure, ' ')) <= 20),
 parts AS (
   SELECT * FROM recipes WHERE product_id IS NOT NULL AND component_id IS NOT NULL AND quantity IS NOT NULL
-    AND unit_of_measure IS NOT NULL AND length(rtrim(unit_of_measure, ' ')) <= 20),
+    AND unit_of_measure IS NOT NULL AND length(rtrim(unit_of_measure, ' ')) <= 20)
+"""
+
+PRODUCIBLE_QUANTITY_SQL = f"""
+WITH {_MATERIALS},
 needs AS (
   SELECT p.product_id, p.component_id, CAST(sum(p.quantity) * 1000 AS BIGINT) AS need,
          CAST(greatest(any_value(s.current_stock), 0) * 1000 AS BIGINT) AS held,
@@ -185,13 +196,29 @@ needs AS (
   FROM parts p LEFT JOIN stock s ON p.component_id = s.material_id GROUP BY 1, 2),
 products AS (
   SELECT product_id, count(*) FILTER (need > 0 AND blocked) AS blocked,
-         min({'ratio': held / need, 'id': component_id, 'units': held * 1000 // need}) FILTER (need > 0) AS least
+         min({{'ratio': held / need, 'id': component_id, 'units': held * 1000 // need}}) FILTER (need > 0) AS least
   FROM needs GROUP BY 1)
 SELECT product_id, CASE WHEN blocked = 0 THEN CAST(least.units / 1000 AS DECIMAL(13,3)) END AS units,
        CASE WHEN blocked = 0 THEN least.id END AS limiting_component, blocked
 FROM products
 """
 
+ALLOCATE_MATERIALS_SQL = with_accepted("production_batches") + f""",
+{_MATERIALS},
+needs AS (
+  SELECT b.batch_id, p.component_id, b.production_date, CAST(b.quantity_produced * sum(p.quantity) AS DECIMAL(38,6)) AS needed,
+         coalesce(bool_or(s.unit_of_measure <> p.unit_of_measure), false) AS unit_differs,
+         greatest(coalesce(any_value(s.current_stock), 0), 0) AS held
+  FROM acc_production_batches b JOIN parts p ON b.product_id = p.product_id LEFT JOIN stock s ON p.component_id = s.material_id
+  WHERE b.status = 'В процессе' GROUP BY b.batch_id, p.component_id, b.production_date, b.quantity_produced),
+queued AS (
+  SELECT *, sum(needed) OVER (PARTITION BY component_id ORDER BY production_date, batch_id ROWS UNBOUNDED PRECEDING) - needed AS before
+  FROM needs WHERE needed > 0)
+SELECT batch_id, component_id, needed, CAST(greatest(least(needed, held - before), 0) AS DECIMAL(38,6)) AS taken,
+       CAST(needed - greatest(least(needed, held - before), 0) AS DECIMAL(38,6)) AS missing, unit_differs
+FROM queued
+"""
+
 APPLY_STOCK_COUNTS_SQL = with_accepted("stock_rows") + """
 SELECT s.warehouse_id, s.product_id, s.quantity AS booked, coalesce(c.counted_quantity, s.quantity) AS quantity,
        CASE WHEN c.counted_quantity <> s.quantity THEN TIMESTAMP '2026-01-01 00:00:00' ELSE s.last_updated END AS last_updated

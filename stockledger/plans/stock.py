@@ -124,7 +124,7 @@ def running_stock(spark: SparkSession, folder: str) -> DataFrame:
     deltas = moves.unionByName(sales).filter(F.col("delta") != 0)
     order = [F.col("event_time").asc_nulls_first(), F.col("source"), F.col("source_id")]
     running = LG.running_sum(
-        deltas, ["product_id"], order, "delta", LG.day_number(F.col("event_time")), "_cum"
+        deltas, ["product_id"], order, "delta", LG.event_bucket("event_time", "source", "source_id"), "_cum"
     )
     stock = t.stock_rows.accepted.select("warehouse_id", "product_id", F.col("quantity").alias("_opening"))
     return running.join(stock, "product_id").select(

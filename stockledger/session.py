@@ -72,6 +72,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def lasting_folder(spark: SparkSession) -> str:
+    """A folder on the cluster's shared storage that later sessions find again."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)).rstrip("/")
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Materialize ``df`` reliably and cut its lineage.
 

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.operators.ledger import timestamp_literal
-from stockledger.operators.validate import COPIES, RULES, Validation
-from stockledger.sources.tables import SPECS
+from stockledger.operators.validate import COPIES, RULES, Validation, key_column
+from stockledger.sources.tables import SPECS, TableSpec
 
 
 class RejectedRows(Exception):
@@ -31,7 +31,8 @@ def append_validated(
     raw copy count.
 
     Keys hold across loads: a row whose key is stored with other content breaks
-    ``primary_key``, and one that is stored already is not appended again.
+    ``primary_key``, one whose unique value is stored breaks ``unique``, and one that is
+    stored already is not appended again.  New movements get ids above all stored ones.
     """
     if mode not in ("strict", "quarantine"):
         raise ValueError(f"unknown mode {mode!r}")
@@ -41,12 +42,14 @@ def append_validated(
     # Both writes below read the outcome; it is computed once.
     flagged = validation.flagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        accepted, rejected = validation.accepted, validation.rejected
-        if exists(accepted.sparkSession, table_path):
-            stored = accepted.sparkSession.read.schema(accepted.schema).parquet(table_path)
-            accepted, clashing = against_stored(accepted, stored, SPECS[validation.table].key)
-            clashing = clashing.withColumns({RULES: F.array(F.lit("primary_key")), COPIES: F.lit(1).cast("long")})
-            rejected = rejected.unionByName(clashing)
+        spark, rejected = flagged.sparkSession, validation.rejected
+        if exists(spark, table_path):
+            schema = flagged.select(*validation.columns).schema
+            stored = spark.read.schema(schema).parquet(table_path)
+            accepted, clashing = against_stored(validation.above(stored).accepted, stored, SPECS[validation.table])
+            rejected = rejected.unionByName(clashing.withColumn(COPIES, F.lit(1).cast("long")))
+        else:
+            accepted = validation.accepted
         if mode == "strict":
             if not rejected.isEmpty():
                 counts = {r.rule: r.n for r in rejected.select(F.explode(RULES).alias("rule"), COPIES).groupBy("rule").agg(F.sum(COPIES).alias("n")).collect()}
@@ -65,14 +68,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def against_stored(rows: DataFrame, stored: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Rows whose key is not stored yet, and rows that clash with a stored row of their key.
+def against_stored(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """Rows that are new to the stored table, and rows that clash with it, with the rules they break.
 
-    Rows equal to a stored one are a replayed load and appear in neither.
+    A stored key breaks ``primary_key`` and a unique value of another key ``unique``; GUID
+    keys match in any case.  Rows equal to a stored one are a replayed load and
+    appear in neither.
     """
-    keys = stored.select(F.col(key).alias("_stored")).distinct()
-    known = rows[key] == keys["_stored"]
-    return rows.join(keys, known, "left_anti"), rows.join(keys, known, "left_semi").subtract(stored)
+    key = key_column(spec)
+    keys = stored.select(key.alias("_key")).distinct()
+    marked = rows.join(keys, key == F.col("_key"), "left")
+    broken = [F.when(F.col("_key").isNotNull(), F.lit("primary_key"))]
+    for i, columns in enumerate(spec.unique):
+        names = {c: f"_u{i}_{c}" for c in columns}
+        taken = stored.groupBy(*[F.col(c).alias(n) for c, n in names.items()]).agg(F.min(key).alias(f"_holder{i}"))
+        marked = marked.join(taken, [F.col(c) == F.col(n) for c, n in names.items()], "left")
+        broken.append(F.when(F.col(f"_holder{i}") != key, F.lit("unique")))
+    marked = marked.select(*rows.columns, F.array_distinct(F.array_compact(F.array(*broken))).alias(RULES))
+    same = stored.select(*[(key if c == spec.key else F.col(c)).alias(f"_s_{c}") for c in rows.columns])
+    equal = [(key if c == spec.key else F.col(c)).eqNullSafe(F.col(f"_s_{c}")) for c in rows.columns]
+    new = marked.filter(F.size(RULES) == 0).drop(RULES)
+    return new, marked.filter(F.size(RULES) > 0).join(same, equal, "left_anti")
 
 
 def with_transaction_calendar(transactions: DataFrame) -> DataFrame:

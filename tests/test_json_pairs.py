@@ -17,7 +17,15 @@ REFUSED = [(None, None, False)]
         ('{"a": null}', [("a", "null", True)]),
         ('{"a": ["x", 2]}', [("a", '["x",2]', True)]),
         ('{"a": 1, "a": 2}', [("a", "2", True)]),
+        ('{"a": 1.50, "b": 1e3, "c": -0.0}', [("a", "1.50", True), ("b", "1e3", True), ("c", "-0.0", True)]),
+        ('{"a": [1.50, {"b": 2E+2}], "1": "7.0 \\"8.0\\" 9"}', [("1", '7.0 "8.0" 9', True), ("a", '[1.50,{"b":2E+2}]', True)]),
+        ('{"a": "' + "x1" * 20000 + '", "b": 2.0}', [("a", "x1" * 20000, True), ("b", "2.0", True)]),
         ("{}", [(None, None, True)]),
+        ("{1: 2}", REFUSED),
+        ('{"a": 01}', REFUSED),
+        ('{"a": 1 2}', REFUSED),
+        ('{"a":1}] , [{"b":2}', REFUSED),
+        ('{"a":1}, "v": {"b":2}', REFUSED),
         ("{'a': 1}", REFUSED),
         ('{"a": NaN}', REFUSED),
         ('{"a":1}{"b":2}', REFUSED),

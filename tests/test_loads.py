@@ -66,3 +66,46 @@ def test_keys_hold_across_loads(spark, tmp_path):
     assert sorted((r.warehouse_id, r.name) for r in table.collect()) == [(1, "north"), (2, "south"), (3, "east")]
     aside = spark.read.parquet(str(tmp_path / "q")).filter(F.size("rules") > 0).collect()
     assert [(r.warehouse_id, r.name, r.rules) for r in aside] == [(2, "other", ["primary_key"])]
+
+
+def _append(tmp_path, validation):
+    from stockledger.sources.store import append_validated
+
+    append_validated(validation, str(tmp_path / "t"), str(tmp_path / "q"))
+
+
+def test_new_movements_of_a_later_load_get_higher_ids(spark, tmp_path):
+    from decimal import Decimal
+
+    from stockledger.operators.loads import validate_warehouse_movements
+    from stockledger.sources.tables import RECEIPT, SPECS
+
+    batches = spark.createDataFrame([(1, 5)], "batch_id long, product_id long")
+    row = lambda i, quantity: (i, 1, None, Decimal(quantity), RECEIPT, None, None)
+    load = lambda *rows: _append(
+        tmp_path, validate_warehouse_movements(spark.createDataFrame(list(rows), SPECS["warehouse_movements"].schema), batches)
+    )
+    load(row(7, 1), row(None, 2), row(None, 3))
+    load(row(3, 4), row(None, 5))
+    stored = spark.read.parquet(str(tmp_path / "t")).collect()
+    assert sorted((r.movement_id, int(r.quantity)) for r in stored) == [(3, 4), (7, 1), (8, 2), (9, 3), (10, 5)]
+    assert spark.read.parquet(str(tmp_path / "q")).count() == 0
+
+
+def test_unique_values_and_guids_in_any_case_hold_across_loads(spark, tmp_path):
+    import datetime as dt
+
+    from stockledger.operators.loads import validate_lots
+    from stockledger.sources.tables import SPECS
+
+    articles = spark.createDataFrame([(1,)], "product_id long")
+    made = dt.datetime(2024, 1, 1)
+    row = lambda guid, number: (guid, 1, number, 1, 5, made, None, 1, True, None, 1)
+    load = lambda *rows: _append(tmp_path, validate_lots(spark.createDataFrame(list(rows), SPECS["lots"].schema), articles))
+    load(row("aa", "1234-56-78-901"))
+    load(row("AA", "1234-56-78-901"), row("bb", "1234-56-78-901"), row("Aa", "1234-56-78-902"), row("cc", "1234-56-78-903"))
+    load(row("AA", "1234-56-78-901"), row("AB", "1234-56-78-904"))
+    stored = spark.read.parquet(str(tmp_path / "t")).collect()
+    assert sorted(r.batch_id for r in stored) == ["AB", "aa", "cc"]
+    aside = {r.batch_id: r.rules for r in spark.read.parquet(str(tmp_path / "q")).collect()}
+    assert aside["bb"] and "unique" in aside["bb"] and "primary_key" in aside["Aa"]

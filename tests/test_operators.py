@@ -102,3 +102,36 @@ def test_touch_on_update_stamps_only_changes(spark):
     changes = spark.createDataFrame([(1, Decimal("6")), (2, Decimal("5"))], "warehouse_id long, quantity decimal(10,3)")
     got = {r.warehouse_id: (r.quantity, r.last_updated) for r in LG.touch_on_update(stock, changes, LG.timestamp_literal(NOW)).collect()}
     assert got == {1: (Decimal("6.000"), NOW), 2: (Decimal("5.000"), old), 3: (Decimal("1.000"), old)}
+
+
+def test_deep_trees_take_few_rounds(spark, monkeypatch):
+    from stockledger.operators import hierarchy
+
+    rounds = []
+    monkeypatch.setattr(hierarchy, "checkpoint", lambda df, real=hierarchy.checkpoint: (rounds.append(1), real(df))[1])
+    # A chain of 3,000, a cycle with a node below it, and a node below a missing parent with a child.
+    chain = [(i, i - 1 if i else None) for i in range(3000)]
+    odd = [(5001, 5002), (5002, 5001), (5003, 5001), (5004, 5004), (6001, 9999), (6002, 6001)]
+    nodes = spark.createDataFrame(chain + odd, "id long, parent long")
+    paths = {r.id: r for r in hierarchy.root_paths(nodes, "id", "parent").collect()}
+    assert len(rounds) < 20
+    assert set(paths) == set(range(3000))
+    assert all(r.root_id == 0 and r.depth == i and r.path == list(range(i + 1)) for i, r in paths.items())
+    kept = {r.id for r in hierarchy.prune_orphans(nodes, "id", "parent").collect()}
+    assert kept == set(range(3000)) | {5001, 5002, 5003, 5004}
+
+
+def test_guids_last_over_reruns(spark, tmp_path):
+    from stockledger.operators.defaults import fill_defaults
+
+    rows = [("B-1", 1), ("B-1", 1), ("B-2", None), (None, 2), ("", 2)]
+    run = lambda rows: sorted(
+        (str(r.batch_number), r.batch_id)
+        for r in fill_defaults(
+            spark.createDataFrame(rows, "batch_number string, quantity int"), "lots", LG.timestamp_literal(NOW), str(tmp_path / "keys")
+        ).collect()
+    )
+    first = run(rows)
+    assert len({guid for _, guid in first}) == 5 and run(rows[::-1]) == first
+    more = run(rows + [("B-1", 1), ("B-3", 1)])
+    assert set(first) < set(more) and len({guid for _, guid in more}) == 7

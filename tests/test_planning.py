@@ -16,6 +16,7 @@ JOBS = [
     (planning.supplier_lead_times, planning.SUPPLIER_LEAD_TIMES_SQL),
     (planning.recall_failed_lots, planning.RECALL_FAILED_LOTS_SQL),
     (planning.producible_quantity, planning.PRODUCIBLE_QUANTITY_SQL),
+    (planning.allocate_materials, planning.ALLOCATE_MATERIALS_SQL),
     (planning.apply_stock_counts, planning.APPLY_STOCK_COUNTS_SQL),
 ]
 
