@@ -4,13 +4,13 @@ Movements and invoice lines arrive as appended files; stock rows, batches and
 invoices are static.  Each row is validated as it arrives (row rules, and its
 batch, invoice and batch references through stream-static joins), the
 product of a movement is resolved from its batch on arrival, and each ledger
-key runs through the first-version state of :mod:`stockledger.streaming.versions`
+key runs through the version log of :mod:`stockledger.streaming.versions`
 so replayed copies count once and clashing keys are retracted.  Movements
 without an id are new rows and each counts as it comes.
 
 Every micro-batch sums its signed deltas per product (a small aggregate) and
 writes a new stock snapshot from the previous one, so per-batch work is the
-size of the batch plus the stock table, never the whole ledger history.
+size of the batch plus the stock table and the logged keys in the batch's range.
 Late rows need no watermark: a delta counts whatever its time.
 """
 
@@ -28,9 +28,10 @@ from stockledger.session import checkpoint
 from stockledger.sources.tables import SPECS
 from stockledger.streaming.common import new_job_dir, read_stream, source_path
 from stockledger.streaming.snapshots import latest_snapshot, write_snapshot
-from stockledger.streaming.versions import EVENT, HASH, RULES, SIGN, VALID, content_hash, key_versions
+from stockledger.streaming.versions import HASH, RULES, SIGN, VALID, content_hash, log_versions
 
 BALANCE = "decimal(20,3)"
+KEYS = ["_ledger", "_id"]
 
 
 def _outcome(df: DataFrame, checks) -> DataFrame:
@@ -39,7 +40,7 @@ def _outcome(df: DataFrame, checks) -> DataFrame:
 
 
 def movement_changes(movements: DataFrame, batches: DataFrame) -> DataFrame:
-    """Validated movements as ``_key, product_id, delta_milli`` plus outcome and hash."""
+    """Validated movements as ``_ledger, _id, product_id, delta_milli`` plus outcome and hash."""
     spec = SPECS["warehouse_movements"]
     cols = spec.column_names
     known = batches.select("batch_id", F.col("product_id").alias("_product"), F.lit(True).alias("_hit"))
@@ -47,18 +48,17 @@ def movement_changes(movements: DataFrame, batches: DataFrame) -> DataFrame:
     checks = row_rules(spec) + [("foreign_key", F.col("batch_id").isNotNull() & F.col("_hit").isNull())]
     delta = sign_movement(F.col("movement_type"), F.col("quantity"))
     return _outcome(df, checks).select(
-        F.concat(F.lit("m:"), F.col("movement_id").cast("string")).alias("_key"),
-        F.col("movement_id").isNull().alias("_new"),
+        F.lit("movement").alias("_ledger"),
+        F.col("movement_id").alias("_id"),
         F.col("_product").alias("product_id"),
         (delta * 1000).cast("long").alias("delta_milli"),
         content_hash(cols).alias(HASH),
         VALID,
-        RULES,
     )
 
 
 def line_changes(lines: DataFrame, invoices: DataFrame, batches: DataFrame) -> DataFrame:
-    """Validated invoice lines as ``_key, product_id, delta_milli`` plus outcome and hash."""
+    """Validated invoice lines as ``_ledger, _id, product_id, delta_milli`` plus outcome and hash."""
     spec = SPECS["invoice_lines"]
     cols = spec.column_names
     sales = invoices.select("sale_id", F.lit(True).alias("_sale_hit"))
@@ -72,37 +72,33 @@ def line_changes(lines: DataFrame, invoices: DataFrame, batches: DataFrame) -> D
         )
     ]
     return _outcome(df, checks).select(
-        F.concat(F.lit("s:"), F.col("sale_item_id").cast("string")).alias("_key"),
-        F.lit(False).alias("_new"),
+        F.lit("sale").alias("_ledger"),
+        F.col("sale_item_id").alias("_id"),
         "product_id",
         (-F.col("quantity") * 1000).cast("long").alias("delta_milli"),
         content_hash(cols).alias(HASH),
         VALID,
-        RULES,
     )
 
 
 def ledger_events(movements: DataFrame, lines: DataFrame, batches: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Signed ``product_id, delta_milli`` events from both ledgers."""
-    changes = movement_changes(movements, batches).unionByName(line_changes(lines, invoices, batches))
-    keyed = key_versions(changes.filter(~F.col("_new")), "_key", ["product_id", "delta_milli"])
-    new_rows = changes.filter(F.col("_new")).select(
-        "product_id",
-        "delta_milli",
-        RULES,
-        F.when(F.col(VALID), F.lit("accept")).otherwise(F.lit("reject")).alias(EVENT),
-        F.when(F.col(VALID), F.lit(1)).otherwise(F.lit(0)).alias(SIGN),
-    )
-    return keyed.unionByName(new_rows)
+    """Validated changes from both ledgers."""
+    return movement_changes(movements, batches).unionByName(line_changes(lines, invoices, batches))
 
 
 def post_batch(opening: DataFrame, snapshots: str):
     """The ``foreachBatch`` function: post one micro-batch's deltas to a new snapshot."""
 
-    def post(events: DataFrame, batch_id: int) -> None:
-        spark = events.sparkSession
+    def post(changes: DataFrame, batch_id: int) -> None:
+        spark = changes.sparkSession
+        effect = ["product_id", "delta_milli"]
+        keyed = log_versions(changes, f"{snapshots}-keys", batch_id, KEYS, effect)
+        # Only new movements are valid without an id.
+        new_rows = changes.filter(F.col("_id").isNull() & F.col(VALID)).select(*effect, F.lit(1).alias(SIGN))
         per_product = (
-            events.filter(F.col(SIGN) != 0)
+            keyed.filter(F.col(SIGN) != 0)
+            .select(*effect, SIGN)
+            .unionByName(new_rows)
             .groupBy("product_id")
             .agg(
                 F.sum(F.col("delta_milli") * F.col(SIGN)).alias("_change"),
