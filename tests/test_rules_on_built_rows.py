@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stockledger.operators import ledger as LG
 from stockledger.operators import loads as L
+from stockledger.operators.validate import validate
 from stockledger.sources.tables import SPECS, ADJUSTMENT, RECEIPT, WRITE_OFF
 
 
@@ -111,3 +112,10 @@ def test_posting_equals_a_row_by_row_replay(spark, stock, moves, lines):
     qty, touched = _replay(stock_rows, moves, batches, lines)
     assert {w: v[0] for w, v in got.items()} == qty
     assert {w for w, v in got.items() if v[1] == now} == touched
+
+
+def test_keys_are_checked_on_one_read_of_the_rows(spark, tmp_path):
+    path = str(tmp_path / "lots")
+    spark.createDataFrame([], SPECS["lots"].schema).write.parquet(path)
+    flagged = validate(spark.read.parquet(path), SPECS["lots"]).flagged
+    assert flagged._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
