@@ -24,7 +24,6 @@ from stockledger.functions import rules as R
 from stockledger.operators.ledger import QTY, sign_movement
 from stockledger.operators.validate import row_rules
 from stockledger.plans.context import Tables
-from stockledger.session import checkpoint
 from stockledger.sources.tables import SPECS
 from stockledger.streaming.common import new_job_dir, read_stream, source_path
 from stockledger.streaming.snapshots import latest_snapshot, write_snapshot
@@ -139,12 +138,10 @@ def start_stock_stream(
 ) -> StreamingQuery:
     """Start the stream; balances go to ``{job_dir}/snapshots``.
 
-    ``stock_rows``, ``batches`` and ``invoices`` are accepted static rows; they
-    are materialized once so each micro-batch joins the same rows cheaply.
+    ``stock_rows``, ``batches`` and ``invoices`` are accepted static rows.  Every
+    micro-batch reads them, so they are best given as stored tables.
     """
-    opening = checkpoint(opening_balances(stock_rows))
-    batches = checkpoint(batches.select("batch_id", "product_id"))
-    invoices = checkpoint(invoices.select("sale_id"))
+    opening = opening_balances(stock_rows)
     events = ledger_events(movements, lines, batches, invoices)
     writer = events.writeStream.foreachBatch(post_batch(opening, f"{job_dir}/snapshots")).option(
         "checkpointLocation", f"{job_dir}/checkpoint"
@@ -172,7 +169,7 @@ def stream_stock_on_hand(spark: SparkSession, folder: str, job_dir: str | None =
     paths = [source_path(spark, folder, "warehouse_movements"), source_path(spark, folder, "invoice_lines")]
     movements = read_stream(spark, paths[0], "warehouse_movements")
     lines = read_stream(spark, paths[1], "invoice_lines")
-    stock = t.stock_rows.accepted
+    stock = t.parent("stock_rows")
     q = start_stock_stream(
         spark, movements, lines, stock, t.parent("production_batches"), t.parent("invoices"), job_dir
     )
