@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from stockledger.session import ensure_checkpoint_dir
+from stockledger.session import stored
+
+__all__ = ["TEXTS_PER_BATCH", "keep_batches_small", "stored", "table"]
 
 TEXTS_PER_BATCH = 256
 
@@ -22,14 +22,3 @@ def keep_batches_small() -> None:
     texts, with what is computed from them, would fill an executor.
     """
     SparkSession.active().conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` as Parquet under the cluster's checkpoint folder and read it back.
-
-    Cuts the lineage: later jobs read the same rows even when an executor is
-    lost, and scans read only the columns they need.
-    """
-    path = f"{ensure_checkpoint_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

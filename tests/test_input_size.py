@@ -7,6 +7,7 @@ import glob
 import pytest
 
 from stockledger import session
+from stockledger.operators.hierarchy import _climb
 from stockledger.sources.tables import SPECS
 from stockledger.streaming.stock import stream_stock_on_hand
 
@@ -23,3 +24,10 @@ def test_stock_stream_stores_each_static_table_once(spark, empty_tables):
     before = set(glob.glob(f"{folder}/rdd-*"))
     assert stream_stock_on_hand(spark, empty_tables).count() == 0
     assert set(glob.glob(f"{folder}/rdd-*")) == before
+
+
+def test_small_trees_are_climbed_in_few_tasks(spark):
+    nodes = spark.createDataFrame([(1, None), (2, 1), (3, 2), (4, 9)], "id long, parent long")
+    ended = _climb(nodes.repartition(6), "id", "parent")
+    assert {(r._id, r._lost) for r in ended.collect()} == {(1, False), (2, False), (3, False), (4, True)}
+    assert ended.rdd.getNumPartitions() == 1
