@@ -5,9 +5,11 @@ from __future__ import annotations
 import glob
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockledger import session
 from stockledger.operators.hierarchy import _climb
+from stockledger.plans.context import Tables
 from stockledger.sources.tables import SPECS
 from stockledger.streaming.stock import stream_stock_on_hand
 
@@ -31,3 +33,18 @@ def test_small_trees_are_climbed_in_few_tasks(spark):
     ended = _climb(nodes.repartition(6), "id", "parent")
     assert {(r._id, r._lost) for r in ended.collect()} == {(1, False), (2, False), (3, False), (4, True)}
     assert ended.rdd.getNumPartitions() == 1
+
+
+def test_larger_inputs_are_dealt_to_more_partitions(spark, empty_tables, monkeypatch):
+    name = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(name, None)
+    monkeypatch.setattr(session, "INPUT_PER_PARTITION", 100)
+    try:
+        raw = Tables(spark, empty_tables).raw("stock_rows")
+        dealt = int(spark.conf.get(name))
+        plan = raw.groupBy("product_id").agg(F.sum("quantity"))._jdf.queryExecution().executedPlan().toString()
+        assert dealt > 50 and f", {dealt})" in plan
+    finally:
+        spark.conf.unset(name)
+        if before:
+            spark.conf.set(name, before)
