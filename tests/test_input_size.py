@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stockledger import session
 from stockledger.operators.hierarchy import _climb
+from stockledger.plans import logistics
 from stockledger.plans.context import Tables
 from stockledger.sources.tables import SPECS
 from stockledger.streaming.stock import stream_stock_on_hand
@@ -48,3 +49,8 @@ def test_larger_inputs_are_dealt_to_more_partitions(spark, empty_tables, monkeyp
         spark.conf.unset(name)
         if before:
             spark.conf.set(name, before)
+
+
+def test_lot_history_validates_its_events_once(spark, empty_tables):
+    read = logistics.lot_history(spark, empty_tables).inputFiles()
+    assert read and not [f for f in read if "product_transactions.parquet" in f or "shipments.parquet" in f]
