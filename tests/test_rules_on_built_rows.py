@@ -119,3 +119,12 @@ def test_keys_are_checked_on_one_read_of_the_rows(spark, tmp_path):
     spark.createDataFrame([], SPECS["lots"].schema).write.parquet(path)
     flagged = validate(spark.read.parquet(path), SPECS["lots"]).flagged
     assert flagged._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+
+
+def test_merging_copies_and_counting_keys_take_one_shuffle(spark, tmp_path):
+    for table, shuffles in (("invoices", 1), ("shipments", 1), ("lots", 2)):  # lots have unique numbers besides
+        path = str(tmp_path / table)
+        spark.createDataFrame([], SPECS[table].schema).write.parquet(path)
+        flagged = validate(spark.read.parquet(path), SPECS[table]).flagged
+        plan = flagged._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == shuffles, plan
