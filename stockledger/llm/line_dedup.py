@@ -64,29 +64,64 @@ def _reach(lengths: Column, i: Column, min_chars: int) -> Column:
     return F.when(one >= min_chars, 1).when(two >= min_chars, 2).when(three >= min_chars, 3).otherwise(many)
 
 
+def _reaches(lengths: Column, min_chars: int) -> Column:
+    """:func:`_reach` of every line.  Sums over 2, 4 and 8 lines answer it for most without a look at each line."""
+
+    def joined(sums: Column, lines: int) -> Column:
+        return F.transform(sums, lambda n, i: n + F.get(sums, i + lines))
+
+    def reach(ones: Column, twos: Column, fours: Column, eights: Column) -> Column:
+        def count(n: Column, i: Column) -> Column:
+            two, four = F.get(twos, i), F.get(fours, i)
+            known = F.when(n >= min_chars, 1).when(two >= min_chars, 2).when(two + F.get(ones, i + 2) >= min_chars, 3)
+            known = known.when(four >= min_chars, 4).when(four + F.get(ones, i + 4) >= min_chars, 5)
+            six = four + F.get(twos, i + 4)
+            known = known.when(six >= min_chars, 6).when(six + F.get(ones, i + 6) >= min_chars, 7)
+            return known.when(F.get(eights, i) >= min_chars, 8).otherwise(_reach(ones, i, min_chars))
+
+        return F.transform(ones, count)
+
+    with_eights = lambda x: _bound(joined(x["fours"], 4), lambda e: reach(lengths, x["twos"], x["fours"], e))
+    with_fours = lambda t: _bound(F.struct(t.alias("twos"), joined(t, 2).alias("fours")), with_eights)
+    return _bound(joined(lengths, 1), with_fours)
+
+
 def _boundaries(text: Column, min_chars: int) -> Column:
     """Boundaries of a text: ``hash`` over the next lines, and the ``line`` where they start, among the filled ones."""
 
     def rolled(lengths: Column, hashes: Column) -> Column:
         """The rolling hash covers half of ``min_chars`` letters, so that any stretch holds a value of its own."""
 
-        def value(i: Column, n: Column) -> Column:
-            return F.struct(F.xxhash64(F.slice(hashes, i + 1, n)).alias("hash"), i.alias("line"), (i + n).alias("end"))
+        def value(n: Column, i: Column) -> Column:
+            one, two = F.get(hashes, i), F.get(hashes, i + 1)
+            # A hash over columns equals that over an array of them, and needs no slice.
+            few = F.when(n == 1, F.xxhash64(one)).when(n == 2, F.xxhash64(one, two))
+            over = few.otherwise(F.xxhash64(F.slice(hashes, i + 1, n)))
+            return F.when(n.isNotNull(), F.struct(over.alias("hash"), i.alias("line"), (i + n).alias("end")))
 
-        return F.transform(lengths, lambda _, i: _bound(_reach(lengths, i, (min_chars + 1) // 2), lambda n: value(i, n)))
+        return F.transform(_reaches(lengths, (min_chars + 1) // 2), value)
 
     def smallest(lengths: Column, values: Column) -> Column:
-        within = lambda i, n: F.array_min(F.filter(F.slice(values, i + 1, n), lambda v: v["end"] <= i + n))
-        several = lambda i: _bound(_reach(lengths, i, min_chars), lambda n: within(i, n))
-        return F.transform(lengths, lambda n, i: F.when(n >= min_chars, F.get(values, i)).otherwise(several(i)))
+        def within(n: Column, i: Column) -> Column:
+            inside = lambda v: F.when(v["end"] <= i + n, v)
+            first, second, third = F.get(values, i), inside(F.get(values, i + 1)), inside(F.get(values, i + 2))
+            many = F.array_min(F.filter(F.slice(values, i + 1, n), lambda v: v["end"] <= i + n))
+            few = F.when(n == 1, first).when(n == 2, F.least(first, second)).when(n == 3, F.least(first, second, third))
+            return F.when(n.isNotNull(), few.otherwise(many))
+
+        return F.transform(_reaches(lengths, min_chars), within)
 
     def chosen(lines: Column) -> Column:
         lengths, hashes = F.transform(lines, F.length), F.transform(lines, lambda line: F.xxhash64(line))
         both = F.struct(lengths.alias("lengths"), hashes.alias("hashes"))
         return _bound(both, lambda x: _bound(rolled(x["lengths"], x["hashes"]), lambda v: smallest(x["lengths"], v)))
 
-    found = F.array_distinct(F.filter(_bound(_filled(text), chosen), lambda v: v.isNotNull()))
-    return F.transform(found, lambda v: F.struct(v["hash"].alias("hash"), v["line"].alias("line")))
+    def changes(found: Column) -> Column:
+        """Each boundary once: the smallest value only ever moves down the text, so equal ones are neighbours."""
+        return F.filter(found, lambda v, i: v.isNotNull() & ~F.get(found, i - 1)["line"].eqNullSafe(v["line"]))
+
+    once = _bound(_bound(_filled(text), chosen), changes)
+    return F.transform(once, lambda v: F.struct(v["hash"].alias("hash"), v["line"].alias("line")))
 
 
 def shared_boundaries(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
