@@ -4,7 +4,7 @@ Alternates two steps (Kiveris et al., 2014): every node hands its larger
 neighbours, then its smaller ones, to the smallest node it knows.  The links
 end as stars around the smallest node of each component, after a number of
 turns that grows with the logarithm of the component's size.  Nothing but a
-count and a checksum of the links reaches the driver.
+count reaches the driver.
 """
 
 from __future__ import annotations
@@ -24,8 +24,11 @@ def _hand_over(links: DataFrame, larger: bool) -> DataFrame:
     return joined.select(F.col("v").alias("a"), F.col("m").alias("b")).union(least.select("u", "m"))
 
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.xxhash64("b", "a") % 1_000_003)).first())
+def _are_stars(pairs: DataFrame) -> bool:
+    """Whether each larger end ``a`` has one smaller end ``b``, which is no larger end itself."""
+    ends = pairs.select(F.col("a").alias("node"), F.lit(1).alias("ups"), F.lit(0).alias("downs"))
+    ends = ends.union(pairs.select("b", F.lit(0), F.lit(1))).groupBy("node").agg(F.sum("ups").alias("ups"), F.max("downs").alias("downs"))
+    return not ends.agg(F.count_if(F.expr("ups > 1 or ups = 1 and downs = 1"))).first()[0]
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -38,15 +41,11 @@ def components(links: DataFrame) -> DataFrame:
     a, b = links.columns
     pairs = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).filter("a > b").distinct()
     pairs = stored(pairs)
-    state = _state(pairs)
-    while state[0]:
+    while not _are_stars(pairs):
         both = pairs.select(F.col("a").alias("u"), F.col("b").alias("v")).union(pairs.select("b", "a"))
-        large = _hand_over(both, larger=True).filter("a > b").distinct()
+        large = _hand_over(both, larger=True).filter("a > b")
         small = _hand_over(large.select(F.col("a").alias("u"), F.col("b").alias("v")), larger=False)
         pairs = stored(small.filter("a > b").distinct())
-        before, state = state, _state(pairs)
-        if state == before:
-            break
     return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         pairs.select("b", "b").distinct()
     )

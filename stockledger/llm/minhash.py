@@ -8,11 +8,11 @@ sets: the member that meets most others in all its buckets, which is the
 original that the rest were copied from, where there is one.
 
 Some buckets then still hold several groups: texts a little too different, or
-families made from one template.  Their members meet again in passes over
-fresh, stricter bands, and each is compared with two members of its bucket at
-most.  The passes end when one joins no more groups.  So the number of
-comparisons grows with the number of documents, never with the square of a
-group.  Documents with equal sets are one node from the start.
+families made from one template.  All texts that met others meet again in passes
+over fresh, stricter bands, and each is compared with two members of another
+group in its bucket at most.  The passes end when one joins no more groups.  So
+the number of comparisons grows with the number of documents, never with the
+square of a group.  Documents with equal sets are one node from the start.
 """
 
 from __future__ import annotations
@@ -144,47 +144,53 @@ def _fresh_bands(shingle_set: Column, seed: int) -> Column:
 
 
 def _meetings(nodes: DataFrame) -> DataFrame:
-    """Nodes (``node``, ``bands``) in buckets with others: ``bucket``, ``node`` and the bucket's ``size``."""
+    """Nodes (``node``, ``bands``) in buckets with others: ``node``, these ``buckets`` and its ``company``, the sum of their sizes."""
     placed = nodes.select("node", F.explode("bands").alias("bucket"))
     sizes = placed.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
-    return placed.join(sizes, "bucket")
+    met = placed.join(sizes, "bucket").groupBy("node")
+    return met.agg(F.collect_list("bucket").alias("buckets"), F.sum("size").alias("company"))
+
+
+def _grouped(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """``nodes`` with the ``group`` of each."""
+    label = groups.toDF("node", "_group")
+    return nodes.join(label, "node", "left").withColumn("group", F.coalesce("_group", "node")).drop("_group")
 
 
 def _pairs(met: DataFrame) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of a member of a bucket and one of two others there, if their ``group`` differs.
+    """Distinct pairs ``a`` < ``b`` of a member of a bucket and one of two others there, if their groups differ.
 
-    The two are the centre, which meets most others, and one drawn by hash.
+    The two are the centre, which has most company, and one drawn by hash.
+    ``group_a`` and ``group_b`` are the groups of the pair.
     """
-    company = met.groupBy("node").agg(F.sum("size").alias("company"))
+    placed = met.select("node", "group", "company", F.explode("buckets").alias("bucket"))
     end = F.struct("node", "group")
-    ends = met.join(company, "node").groupBy("bucket").agg(
+    ends = placed.groupBy("bucket").agg(
+        F.min("group").alias("lo"),
+        F.max("group").alias("hi"),
         F.max_by(end, F.struct("company", -F.col("node"))).alias("centre"),
         F.min_by(end, F.struct(F.xxhash64("bucket", "node"), "node")).alias("other"),
     )
     apart = F.filter(F.array("centre", "other"), lambda e: e["group"] != F.col("group"))
-    pairs = met.join(ends, "bucket").select("node", F.explode(apart["node"]).alias("end"))
-    return pairs.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct()
+    pairs = placed.join(ends.filter("lo < hi"), "bucket").select(end.alias("one"), F.explode(apart).alias("two"))
+    a, b = F.least("one", "two"), F.greatest("one", "two")
+    return pairs.select(a["node"].alias("a"), b["node"].alias("b"), a["group"].alias("group_a"), b["group"].alias("group_b")).distinct()
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` whose full sets share ``percent`` % of their union."""
-    left, right = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
+    """The groups of those ``pairs`` whose full sets share ``percent`` % of their union."""
+    left, right = sets.select("node", "set").toDF("a", "set_a"), sets.select("node", "set").toDF("b", "set_b")
     both = pairs.join(right, "b").join(left, "a")
-    both = both.select("a", "b", F.size("set_a") + F.size("set_b"), F.size(F.array_intersect("set_a", "set_b")))
-    return both.toDF("a", "b", "sizes", "shared").filter(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * percent).select("a", "b")
-
-
-def _grouped(met: DataFrame, groups: DataFrame) -> DataFrame:
-    """``met`` with the ``group`` of each node."""
-    label = groups.toDF("node", "_group")
-    return met.join(label, "node", "left").withColumn("group", F.coalesce("_group", "node")).drop("_group")
+    sizes, shared = F.size("set_a") + F.size("set_b"), F.size(F.array_intersect("set_a", "set_b"))
+    both = both.select("group_a", "group_b", sizes.alias("sizes"), shared.alias("shared"))
+    return both.filter(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * percent).select("group_a", "group_b")
 
 
-def _divided(met: DataFrame, groups: DataFrame) -> DataFrame:
-    """Nodes in buckets that hold more than one group."""
-    members = _grouped(met.select("bucket", "node"), groups)
-    several = members.groupBy("bucket").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).filter("lo < hi")
-    return members.join(several.select("bucket"), "bucket", "left_semi").select("node").distinct()
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (``node``, ``component``) after some were joined: ``links`` has the new component of each of these."""
+    moved = groups.join(links.toDF("component", "_joined"), "component", "left")
+    single = links.join(groups, "node", "left_anti")  # nodes that had no link before
+    return moved.select("node", F.coalesce("_joined", "component").alias("component")).union(single)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -202,22 +208,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     first = stored(linkable.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
     copies = linkable.select("doc_id", "digest").join(first.select("digest", "node"), "digest").filter("doc_id > node")
     met = stored(_meetings(first))
-    compared = stored(_pairs(met.withColumn("group", F.col("node"))))
-    asked = stored(compared.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    asked = stored(met.select(F.col("node").alias("doc_id"), "company"))  # a small table, so texts need not be shuffled
     texts = docs.select("doc_id", "text").join(asked, "doc_id")
-    sets = stored(texts.select("doc_id", _shingle_column(F.col("text"), words).alias("set")))
-    links = _alike(compared, sets, percent).union(copies.select("node", "doc_id"))
-    found = components(links)
+    sets = stored(texts.select(F.col("doc_id").alias("node"), "company", _shingle_column(F.col("text"), words).alias("set")))
+    compared = stored(_pairs(met.withColumn("group", F.col("node"))))
+    found = components(_alike(compared, sets, percent).union(copies.select("node", "doc_id")))
+    compared = compared.select("a", "b")
     for turn in count(1):
-        left = stored(_divided(met, found))
-        again = sets.join(left, sets["doc_id"] == left["node"], "left_semi")
-        fresh = again.select(F.col("doc_id").alias("node"), _fresh_bands(F.col("set"), turn).alias("bands"))
-        pairs = stored(_pairs(stored(_grouped(_meetings(fresh), found))).join(compared, ["a", "b"], "left_anti"))
-        new = stored(_alike(pairs, sets, percent))
+        fresh = sets.select("node", "company", _fresh_bands(F.col("set"), turn).alias("buckets"))
+        again = stored(_grouped(fresh, found))  # read twice below, and the bands take long to find
+        pairs = stored(_pairs(again).join(compared, ["a", "b"], "left_anti"))
+        new = components(_alike(pairs, sets, percent))
         if new.isEmpty():
             break
-        compared = compared.union(pairs)
-        found = components(found.union(new))
+        compared = compared.union(pairs.select("a", "b"))
+        found = stored(_joined(found, new))
     component = F.coalesce("component", "doc_id")
     return sketched.join(found, sketched["doc_id"] == found["node"], "left").select(
         "doc_id",
