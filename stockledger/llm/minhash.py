@@ -73,10 +73,13 @@ def shingles(text: str | None, words: int) -> np.ndarray:
 @lru_cache(maxsize=4)
 def _lenders(bins: int) -> tuple[np.ndarray, np.ndarray]:
     """Column j lists the bins that bin j may borrow from, itself first; also the place of each bin in these lists."""
-    order = _mix(np.arange(1, bins * bins + 1, dtype=np.uint64)).reshape(bins, bins)
-    np.fill_diagonal(order, 0)
-    lists = order.argsort(axis=0)
-    return lists, lists.argsort(axis=0).astype(np.uint16)
+    lists, places = np.empty((2, bins, bins), np.uint16)
+    for j in range(bins):  # by column: sorting all at once takes ten times the memory of the result
+        order = _mix(np.arange(j + 1, bins * bins + 1, bins, dtype=np.uint64))
+        order[j] = 0
+        lists[:, j] = order.argsort()
+        places[lists[:, j], j] = np.arange(bins)
+    return lists, places
 
 
 def signature(hashes: np.ndarray, bins: int, seed: int = 0) -> np.ndarray:
